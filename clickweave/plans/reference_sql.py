@@ -394,8 +394,8 @@ FROM (SELECT unnest(generate_series(CAST(min(ts) AS DATE), CAST(max(ts) AS DATE)
 
 DIM_USERS = _with(
     SESSION_CTE,
-    """SELECT user_id, arg_min(device_type, (ts, event_id)) AS device_type,
-  arg_min(app_version, (ts, event_id)) AS app_version, max(session_number_aware) AS session_count,
+    """SELECT user_id, first(device_type ORDER BY ts, event_id) AS device_type,
+  first(app_version ORDER BY ts, event_id) AS app_version, max(session_number_aware) AS session_count,
   CASE WHEN max(session_number_aware) >= 40 THEN 'power' WHEN max(session_number_aware) >= 10 THEN 'regular'
        WHEN max(session_number_aware) >= 3 THEN 'casual' ELSE 'low_activity' END AS behavioral_archetype,
   CASE WHEN max(session_number_aware) >= 40 THEN 'premium' WHEN max(session_number_aware) >= 10 THEN 'basic'
