@@ -83,17 +83,18 @@ def duplicate_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def top_users(raw: DataFrame, n: int = 20, skip_blank: bool = False, exact: bool = False) -> DataFrame:
+def top_users(raw: DataFrame, n: int = 20, skip_blank: bool = False, exact: bool = True) -> DataFrame:
     """The ``n`` most active users, missing users folded into one null user.
 
-    Distinct client sessions and types are HyperLogLog estimates (within 2%) unless
-    ``exact``; counts and ranking are exact.
+    Distinct client sessions and types are exact by default: the distinct pairs are
+    pre-aggregated per partition, which stays smaller than a high-precision sketch per
+    user. ``exact=False`` uses HyperLogLog (within 2%). Counts and ranking are exact.
     """
     user = blank_to_null("user_id").alias("user_id")
     rows = raw.select(user, blank_to_null("session_id").alias("s"), blank_to_null("event_type").alias("t"))
     if skip_blank:
         rows = rows.filter(F.col("user_id").isNotNull())
-    distinct = F.countDistinct if exact else (lambda c: F.approx_count_distinct(c, 0.01))
+    distinct = F.countDistinct if exact else (lambda c: F.approx_count_distinct(c, 0.02))
     g = rows.groupBy("user_id").agg(
         _n().alias("event_count"), distinct("s").alias("distinct_sessions"), distinct("t").alias("distinct_types")
     )

@@ -14,7 +14,8 @@ from clickweave.functions.numeric import ratio_half_up
 from clickweave.functions.payload import extract_properties
 from clickweave.functions.text import token_match
 from clickweave.operators import checks, cleaning, faults, health, metrics, model, sessions, timeseries
-from clickweave.plans.layers import ColdPath
+from clickweave.plans.layers import ColdPath, StoredColdPath
+from clickweave.runtime import run_dir
 from clickweave.sources.messages import encode_events_json
 
 # ---------------------------------------------------------------- validation and dedup
@@ -480,35 +481,33 @@ def lifecycle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All reconciliation checks as PASS/FAIL lines."""
-    cp = ColdPath(spark, data_dir)
+    """All reconciliation checks as PASS/FAIL lines, run over layers stored once."""
+    cp = StoredColdPath(spark, data_dir, run_dir(spark, "reconciliation"))
     c = F.col
+    fs, fce, faa = cp.fact_sessions, cp.fact_engagement, cp.fact_attribution
     parts = [
-        checks.reconciliation_status("split_conservation", checks.split_conservation(cp.tagged, cp.deduped),
-                                     "check_name", c("passed")),
-        checks.reconciliation_status("event_conservation", event_conservation(spark, data_dir), "check_name",
-                                     c("passed")),
-        checks.reconciliation_status("check_row_counts", check_row_counts(spark, data_dir), "check_name",
-                                     c("passed")),
-        checks.reconciliation_status("check_unique_keys", check_unique_keys(spark, data_dir), "table_name",
-                                     c("passed")),
-        checks.reconciliation_status("check_fact_rules", check_fact_rules(spark, data_dir), "rule",
-                                     c("violations") == 0),
-        checks.reconciliation_status("check_orphans", check_orphans(spark, data_dir), "check_name",
-                                     c("orphans") == 0),
-        checks.reconciliation_status("check_chain_campaigns", check_chain_campaigns(spark, data_dir), None,
-                                     c("mismatched") == 0),
-        checks.reconciliation_status("check_view_totals", check_view_totals(spark, data_dir), None, c("passed")),
+        ("split_conservation", checks.split_conservation(cp.tagged, cp.deduped), "check_name", c("passed")),
+        ("event_conservation", checks.event_conservation(cp.deduped, fs, fce, faa), "check_name", c("passed")),
+        ("check_row_counts", checks.check_row_counts(
+            cp.aware, cp.source("content_catalog"), cp.source("ad_campaigns"), cp.dates, cp.content, cp.campaigns,
+            cp.users, cp.aware_sessions, fs, faa), "check_name", c("passed")),
+        ("check_unique_keys", checks.check_unique_keys(fs, fce, faa), "table_name", c("passed")),
+        ("check_fact_rules", checks.check_fact_rules(fs, fce, faa, cp.aware), "rule", c("violations") == 0),
+        ("check_orphans", checks.check_orphans(fce, fs, faa, cp.typed_ads, cp.content, cp.users, cp.dates,
+                                               cp.campaigns), "check_name", c("orphans") == 0),
+        ("check_chain_campaigns", checks.check_chain_campaigns(faa, cp.typed_ads), None, c("mismatched") == 0),
+        ("check_view_totals", checks.check_view_totals(metrics.daily_active_users(fs), fs), None, c("passed")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = None
+    for job, df, name_col, ok in parts:
+        lines = checks.reconciliation_status(job, df, name_col, ok)
+        out = lines if out is None else out.unionByName(lines)
     return out
 
 
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of the twelve pipeline tables in pipeline order."""
-    cp = ColdPath(spark, data_dir)
+    """Row counts of the twelve pipeline tables in pipeline order, over layers stored once."""
+    cp = StoredColdPath(spark, data_dir, run_dir(spark, "layer-counts"))
     layers = [
         ("bronze", cp.bronze),
         ("valid", cp.valid),
@@ -599,8 +598,8 @@ def write_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessionization_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row summary of the sessionization stage."""
-    cp = ColdPath(spark, data_dir)
+    """One-row summary of the sessionization stage, over layers stored once."""
+    cp = StoredColdPath(spark, data_dir, run_dir(spark, "sessionization-report"))
     flat, aware = cp.flat_sessions, cp.aware_sessions
     c = F.col
     ev = cp.deduped.agg(F.count(F.lit(1)).alias("events_in"))

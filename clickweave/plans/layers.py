@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import cleaning, model, sessions
 from clickweave.runtime import use_utc
-from clickweave.sources.tables import read_source
+from clickweave.sources.tables import read_source, write_table
 
 
 class ColdPath:
@@ -102,3 +102,48 @@ class ColdPath:
     @cached_property
     def fact_attribution(self) -> DataFrame:
         return model.fact_ad_attribution(self.typed_ads)
+
+
+class StoredColdPath(ColdPath):
+    """The same layers, each written once below ``root`` and read back.
+
+    Jobs that check or count many layers read stored tables instead of recomputing the
+    shared upstream plan for every branch; every stored layer cuts the lineage, so a lost
+    executor costs at most the stage that produced the layer it was reading.
+    """
+
+    STORED = (
+        "tagged",
+        "deduped",
+        "aware",
+        "aware_sessions",
+        "flat_sessions",
+        "streaks",
+        "users",
+        "dates",
+        "fact_sessions",
+        "fact_engagement",
+        "typed_ads",
+        "fact_attribution",
+    )
+
+    def __init__(self, spark: SparkSession, data_dir: str, root: str, **kw):
+        super().__init__(spark, data_dir, **kw)
+        self.root = root
+
+
+def _stored_layer(name: str) -> cached_property:
+    compute = ColdPath.__dict__[name].func
+
+    def layer(self: StoredColdPath) -> DataFrame:
+        return write_table(compute(self), f"{self.root}/{name}")
+
+    layer.__name__ = name
+    layer.__doc__ = ColdPath.__dict__[name].__doc__
+    prop = cached_property(layer)
+    prop.__set_name__(StoredColdPath, name)
+    return prop
+
+
+for _name in StoredColdPath.STORED:
+    setattr(StoredColdPath, _name, _stored_layer(_name))

@@ -40,8 +40,12 @@ def violation_view(events: DataFrame) -> DataFrame:
     return events.groupBy(_bucket()).agg(F.count(F.lit(1)).alias("total"), F.count_if(bad).alias("violations"))
 
 
-def user_daily_view(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct client sessions (HyperLogLog, mergeable state) and events per user and day."""
+def user_daily_view(events: DataFrame, rsd: float = 0.04) -> DataFrame:
+    """Distinct client sessions (HyperLogLog, mergeable state) and events per user and day.
+
+    A sketch keeps the streaming state per (user, day) at about a kilobyte at the default
+    4% relative error, where an exact distinct would keep every session id.
+    """
     return events.groupBy(blank_to_null("user_id").alias("user_id"), F.to_date("ts").alias("activity_date")).agg(
         F.approx_count_distinct(blank_to_null("session_id"), rsd).alias("session_count"),
         F.count(F.lit(1)).alias("event_count"),
