@@ -12,17 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import cleaning, model, sessions
-from clickweave.runtime import use_utc
+from clickweave.runtime import run_dir, use_utc
 from clickweave.sources.tables import read_source, write_table
 
 
 class ColdPath:
     """Layers of the batch pipeline over the tables of ``data_dir``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, bucket_seconds: int = sessions.DEFAULT_BUCKET_SECONDS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        bucket_seconds: int = sessions.DEFAULT_BUCKET_SECONDS,
+        store_deduped: bool = True,
+    ):
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.bucket_seconds = bucket_seconds
+        self.store_deduped = store_deduped
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
@@ -46,7 +53,15 @@ class ColdPath:
 
     @cached_property
     def deduped(self) -> DataFrame:
-        return cleaning.dedup_events(self.valid)
+        """One row per event id, stored once and read back.
+
+        Every session scan reads its input twice (events and the per-bucket summary); a
+        stored table makes that two cheap scans instead of two deduplication shuffles.
+        """
+        deduped = cleaning.dedup_events(self.valid)
+        if not self.store_deduped:
+            return deduped
+        return write_table(deduped, f"{run_dir(self.spark, 'deduped')}/deduped")
 
     def flat(self, timeout: int = 1800) -> DataFrame:
         return sessions.sessionize_flat(self.deduped, timeout, self.bucket_seconds)
