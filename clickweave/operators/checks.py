@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.operators.totals import attach_totals
 from clickweave.schemas import EVENT_TYPES, PAYLOAD_KEYS, QUALITY_KEY, QUALITY_VERSION
 
 CHECK_SCHEMA = "check_name string, expected bigint, actual bigint, passed boolean"
@@ -40,7 +41,7 @@ def split_conservation(tagged: DataFrame, deduped: DataFrame) -> DataFrame:
         F.countDistinct(F.when(ok, F.col("event_id"))).alias("valid_ids"),
     )
     d = deduped.agg(_n().alias("deduped"))
-    j = t.crossJoin(d)
+    j = attach_totals(t, d)
     c = F.col
     return _rows(
         j,
@@ -58,11 +59,11 @@ def split_conservation(tagged: DataFrame, deduped: DataFrame) -> DataFrame:
 
 def event_conservation(deduped: DataFrame, fs: DataFrame, fce: DataFrame, faa: DataFrame) -> DataFrame:
     """Every deduplicated event lands in one session; the other fact sizes are reported."""
-    j = (
-        deduped.agg(_n().alias("d"))
-        .crossJoin(fs.agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("s")))
-        .crossJoin(fce.agg(_n().alias("e")))
-        .crossJoin(faa.agg(_n().alias("a")))
+    j = attach_totals(
+        deduped.agg(_n().alias("d")),
+        fs.agg(F.coalesce(F.sum("event_count"), F.lit(0)).alias("s")),
+        fce.agg(_n().alias("e")),
+        faa.agg(_n().alias("a")),
     )
     c = F.col
     return _rows(
@@ -105,7 +106,7 @@ def check_row_counts(
         fs.agg(_n().alias("fact_sessions")),
         faa.agg(_n().alias("fact_ad_attribution")),
     ]
-    j = reduce(lambda x, y: x.crossJoin(y), parts)
+    j = attach_totals(*parts)
     c = F.col
     return _rows(
         j,
@@ -171,7 +172,7 @@ def check_fact_rules(fs: DataFrame, fce: DataFrame, faa: DataFrame, aware: DataF
         F.min_by(F.when(c("gap_seconds").isNull(), 1).otherwise(0), F.struct("ts", "event_id")).alias("first_null"),
     )
     g = per_user.agg(F.coalesce(F.sum(c("nulls") - c("first_null")), F.lit(0)).alias("null_gap_after_first_event"))
-    j = s.crossJoin(e).crossJoin(a).crossJoin(g)
+    j = attach_totals(s, e, a, g)
     return _rule_rows(
         j,
         [
@@ -238,7 +239,7 @@ def check_view_totals(dau: DataFrame, fs: DataFrame) -> DataFrame:
     """The daily view's sessions add up to the session fact's rows."""
     v = dau.agg(F.coalesce(F.sum("total_sessions"), F.lit(0)).cast("long").alias("view_total"))
     f = fs.agg(_n().alias("fact_rows"))
-    return v.crossJoin(f).withColumn("passed", F.col("view_total") == F.col("fact_rows"))
+    return attach_totals(v, f).withColumn("passed", F.col("view_total") == F.col("fact_rows"))
 
 
 def check_event_contract(deduped: DataFrame) -> DataFrame:
@@ -262,7 +263,7 @@ def check_event_contract(deduped: DataFrame) -> DataFrame:
         .agg(F.min_by("event_type", F.struct("ts", "event_id")).alias("first_type"))
         .agg(F.count_if(~F.col("first_type").eqNullSafe("page_view")).alias("not_opened"))
     )
-    j = agg.crossJoin(openers)
+    j = attach_totals(agg, openers)
 
     def row(rule: str, et, col: str) -> Column:
         return F.struct(

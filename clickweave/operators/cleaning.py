@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import pct_half_up
 from clickweave.functions.text import is_blank
 from clickweave.functions.timeparse import parse_event_time
+from clickweave.operators.totals import attach_totals
 from clickweave.schemas import ENVELOPE_FIELDS, EVENT_TYPES
 
 STATUS_PASS = "PASS"
@@ -105,7 +106,7 @@ def dedup_summary(valid: DataFrame, deduped: DataFrame, band: tuple[float, float
     removed = F.col("rows_before") - F.col("rows_after")
     pct = F.coalesce(pct_half_up(removed, "rows_before"), F.lit(0).cast("decimal(5,2)"))
     return (
-        before.crossJoin(after)
+        attach_totals(before, after)
         .withColumn("rows_removed", removed)
         .withColumn("removed_pct", pct)
         .withColumn("within_band", (F.col("removed_pct") >= band[0]) & (F.col("removed_pct") <= band[1]))

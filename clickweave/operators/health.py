@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import pct_half_up, ratio_half_up
 from clickweave.functions.payload import payload_struct
 from clickweave.functions.text import blank_to_null, is_blank
+from clickweave.operators.totals import attach_totals
 
 
 def _n() -> Column:
@@ -76,7 +77,7 @@ def duplicate_stats(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("rows_covered"),
     )
     total = raw.agg(_n().alias("__rows"))
-    return dup.crossJoin(total).select(
+    return attach_totals(dup, total).select(
         "duplicated_ids",
         F.col("rows_covered").cast("long"),
         pct_half_up("duplicated_ids", "__rows").alias("duplicate_rate_pct"),
@@ -132,7 +133,7 @@ def user_activity_skew(raw: DataFrame) -> DataFrame:
     per_user = raw.groupBy(blank_to_null("user_id").alias("u")).agg(_n().alias("x"))
     stats = per_user.agg(_n().alias("users"), F.sum("x").alias("__sum"), F.max("x").alias("max_events"))
     pct = nearest_rank_percentiles(per_user, "x", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
-    return stats.crossJoin(pct).select(
+    return attach_totals(stats, pct).select(
         "users",
         ratio_half_up("__sum", "users", 1).cast("double").alias("mean_events"),
         F.col("p50").cast("long"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import pct_half_up, ratio_half_up, trunc_div
+from clickweave.operators.totals import attach_totals
 
 # Session duration buckets: (upper bound in seconds, exclusive, label); the rest is 60+ min.
 DURATION_BUCKETS = (
@@ -251,7 +252,7 @@ def fact_overview(fs: DataFrame, fce: DataFrame) -> DataFrame:
         F.count_if(t == "content_complete").alias("completes"),
         F.count_if(t == "content_abandon").alias("abandons"),
     )
-    return s.crossJoin(e)
+    return attach_totals(s, e)
 
 
 def user_segments(users: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import pct_half_up, ratio_half_up
 from clickweave.functions.timeparse import epoch_seconds
 from clickweave.operators.sequencing import Accessor, ordered_scan
+from clickweave.operators.totals import attach_totals
 from clickweave.schemas import CONTENT_EVENTS
 
 USER, TS, ID, TYPE = "user_id", "ts", "event_id", "event_type"
@@ -283,7 +284,7 @@ def sensitivity_deltas(metrics: DataFrame, baseline_minutes: int = 30) -> DataFr
             ratio_half_up((value - F.col(basis)) * 100, F.col(basis), 1).cast("double"), F.lit(0.0)
         )
 
-    return metrics.crossJoin(F.broadcast(base.limit(1))).select(
+    return attach_totals(metrics, base).filter(F.col("b_sessions").isNotNull()).select(
         "timeout_minutes",
         change(F.col("total_sessions"), "b_sessions").alias("sessions_change_pct"),
         change(_tenths("avg_duration_sec"), "b_dur").alias("avg_duration_change_pct"),

@@ -14,6 +14,7 @@ from clickweave.functions.numeric import ratio_half_up
 from clickweave.functions.payload import extract_properties
 from clickweave.functions.text import token_match
 from clickweave.operators import checks, cleaning, faults, health, metrics, model, sessions, timeseries
+from clickweave.operators.totals import attach_totals
 from clickweave.plans.layers import ColdPath, StoredColdPath
 from clickweave.runtime import run_dir
 from clickweave.sources.messages import encode_events_json
@@ -611,7 +612,7 @@ def sessionization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     st = cp.streaks.agg(F.count(F.lit(1)).alias("streaks"), F.count_if(c("titles_played") >= 3).alias("binge_streaks"))
     affected = sessions.compare_sessionization(cp.deduped).agg(
         F.count_if(c("sessions_saved") > 0).alias("users_affected"))
-    j = ev.crossJoin(out).crossJoin(fa).crossJoin(aa).crossJoin(st).crossJoin(affected)
+    j = attach_totals(ev, out, fa, aa, st, affected)
     splits = c("flat_sessions") - c("aware_sessions")
     zero = F.lit(0.0)
     return j.select(

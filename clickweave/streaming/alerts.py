@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import ratio_half_up
 from clickweave.operators.timeseries import detect_anomalies
+from clickweave.operators.totals import attach_totals
 
 BUCKET_SECONDS = 300
 
@@ -60,7 +61,7 @@ def violation_alert_history(view: DataFrame, lookback_minutes: int = 10, thresho
     spread = view.select("bucket_start", "total", "violations", k.alias("k")).withColumn(
         "alert_time", F.col("bucket_start") + F.make_dt_interval(mins=F.col("k") * (BUCKET_SECONDS // 60))
     )
-    spread = spread.crossJoin(F.broadcast(bound)).filter(F.col("alert_time") <= F.col("__last_check"))
+    spread = attach_totals(spread, bound).filter(F.col("alert_time") <= F.col("__last_check"))
     sums = spread.groupBy("alert_time").agg(F.sum("total").alias("total"), F.sum("violations").alias("violations"))
     rate = F.col("violations") * 100.0 / F.col("total")
     return sums.filter((F.col("total") > 0) & (rate > threshold)).select(
@@ -98,7 +99,8 @@ def user_churn_alert(user_daily: DataFrame, period: int = 7, threshold: float =
     """
     days = user_daily.filter(F.col("user_id").isNotNull())
     last = days.agg(F.max("activity_date").alias("last_day"))
-    spans = days.groupBy("user_id").agg(F.min("activity_date").alias("first_day")).crossJoin(last)
+    spans = days.groupBy("user_id").agg(F.min("activity_date").alias("first_day"))
+    spans = attach_totals(spans, last)
     grid = spans.select(
         "user_id", "first_day", F.explode(F.sequence("first_day", "last_day")).alias("activity_date")
     ).withColumn("idx", F.datediff("activity_date", "first_day"))
