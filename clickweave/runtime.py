@@ -23,7 +23,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        # Only a single-machine session gets here: a cluster names its shared folder.
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        # A single-machine session may use a scratch folder of its own.
         path = tempfile.mkdtemp(prefix="clickweave-")
         logging.getLogger(__name__).warning("spark.checkpoint.dir unset; using local scratch folder %s", path)
         spark.conf.set("spark.checkpoint.dir", path)

@@ -37,3 +37,21 @@ def write_table(
         return spark.read.format(fmt).load(name_or_path)
     writer.saveAsTable(name_or_path)
     return spark.table(name_or_path)
+
+
+def describe_catalog(spark: SparkSession, database: str) -> DataFrame:
+    """One row per column of every table in ``database``: table, column, type, nullable.
+
+    The listing is catalog metadata (a few rows per table), so it is built on the driver.
+    """
+    rows = [
+        (t.name, c.name, c.dataType, c.nullable)
+        for t in spark.catalog.listTables(database)
+        for c in spark.catalog.listColumns(f"{database}.{t.name}")
+    ]
+    return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, nullable boolean")
+
+
+def drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a catalog table if it exists; a missing table is not an error."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")

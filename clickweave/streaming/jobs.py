@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.operators import cleaning, sessions
 from clickweave.schemas import MESSAGE_SCHEMA
@@ -27,9 +28,29 @@ def message_stream(spark: SparkSession, source_dir: str, glob: str | None = None
     return reader.load(source_dir)
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def _run(query_writer, checkpoint: str) -> StreamingQuery:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
+    return q
+
+
+def view_status(query: StreamingQuery) -> dict:
+    """Health of a maintained view's query: active flag, exception, batches and rows seen.
+
+    Reads the query's own progress reports, so it costs no Spark job.
+    """
+    progress = query.recentProgress
+    last = query.lastProgress or {}
+    error = query.exception()
+    return {
+        "id": str(query.id),
+        "active": query.isActive,
+        "error": None if error is None else str(error),
+        "batches": len(progress),
+        "input_rows": sum(p.get("numInputRows", 0) for p in progress),
+        "last_batch_id": last.get("batchId"),
+        "message": query.status.get("message"),
+    }
 
 
 # ---------------------------------------------------------------- ingestion
@@ -65,7 +86,9 @@ def run_dual_write(messages: DataFrame, hot_path: str, cold_path: str, checkpoin
 # ---------------------------------------------------------------- hot views
 
 
-def run_view(messages: DataFrame, view: str, target: str, checkpoint: str, watermark: str | None = None) -> None:
+def run_view(
+    messages: DataFrame, view: str, target: str, checkpoint: str, watermark: str | None = None
+) -> StreamingQuery:
     """Maintain one hot view: a stateful aggregation whose updated rows land per batch.
 
     Without a watermark no late row is ever dropped: it updates its event-time bucket in
@@ -76,7 +99,7 @@ def run_view(messages: DataFrame, view: str, target: str, checkpoint: str, water
     if watermark:
         events = events.withWatermark("ts", watermark)
     agg = VIEWS[view](events)
-    _run(agg.writeStream.outputMode("update").foreachBatch(store.batch_writer(target)), checkpoint)
+    return _run(agg.writeStream.outputMode("update").foreachBatch(store.batch_writer(target)), checkpoint)
 
 
 def read_view(spark: SparkSession, target: str, view: str) -> DataFrame:

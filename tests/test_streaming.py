@@ -112,3 +112,12 @@ def test_stream_sessions_equal_batch(spark, feed, scratch):
                                     "session_number")
     cols = ["user_id", "session_start", "session_end", "event_count"]
     assert spark_rows(got, cols) == spark_rows(flat, cols)
+
+
+def test_view_status_reports_progress(spark, feed, scratch):
+    msgs, landing, _ = feed
+    q = sj.run_view(_stream(spark, landing), "volume", f"{scratch}/v", f"{scratch}/v-cp")
+    status = sj.view_status(q)
+    assert status["active"] is False and status["error"] is None
+    assert status["batches"] >= 1
+    assert status["input_rows"] == msgs.filter(F.col("stream_offset") < msgs.approxQuantile("stream_offset", [0.5], 0.0)[0]).count()
