@@ -253,7 +253,7 @@ def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def engagement_by_archetype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session engagement per archetype and tier of current user rows."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return metrics.engagement_by_archetype(cp.fact_sessions, cp.users_scd2())
 
 
@@ -286,7 +286,7 @@ def attribution_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline totals of the session and engagement facts."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return metrics.fact_overview(cp.fact_sessions, cp.fact_engagement)
 
 
@@ -377,7 +377,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, range, quartiles and mean of the facts' numeric measures."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     m = health.long_measures(cp.fact_engagement, ["watch_duration_seconds", "completion_rate"]).unionByName(
         health.long_measures(
             cp.fact_attribution, ["time_to_click_seconds", "time_to_conversion_seconds", "conversion_value"]
@@ -388,7 +388,7 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of session duration and size, sessions per user and streak measures."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     s = cp.aware_sessions
     per_user = s.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions_per_user"))
     st = cp.streaks
@@ -425,13 +425,13 @@ def split_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_conservation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deduplicated event lands in exactly one session fact."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.event_conservation(cp.deduped, cp.fact_sessions, cp.fact_engagement, cp.fact_attribution)
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension and fact sizes against their sources."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_row_counts(
         cp.aware, cp.source("content_catalog"), cp.source("ad_campaigns"), cp.dates, cp.content, cp.campaigns,
         cp.users, cp.aware_sessions, cp.fact_sessions, cp.fact_attribution,
@@ -440,19 +440,19 @@ def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the three fact tables."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_unique_keys(cp.fact_sessions, cp.fact_engagement, cp.fact_attribution)
 
 
 def check_fact_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each business rule of the facts."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_fact_rules(cp.fact_sessions, cp.fact_engagement, cp.fact_attribution, cp.aware)
 
 
 def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact and event rows whose referenced parent is missing."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_orphans(
         cp.fact_engagement, cp.fact_sessions, cp.fact_attribution, cp.typed_ads, cp.content, cp.users, cp.dates,
         cp.campaigns,
@@ -461,13 +461,13 @@ def check_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_chain_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution chains naming different campaigns along the way."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_chain_campaigns(cp.fact_attribution, cp.typed_ads)
 
 
 def check_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily active users view accounts for every session fact row."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return checks.check_view_totals(metrics.daily_active_users(cp.fact_sessions), cp.fact_sessions)
 
 

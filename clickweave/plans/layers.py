@@ -25,11 +25,13 @@ class ColdPath:
         data_dir: str,
         bucket_seconds: int = sessions.DEFAULT_BUCKET_SECONDS,
         store_deduped: bool = True,
+        store_aware: bool = False,
     ):
         self.spark = use_utc(spark)
         self.data_dir = data_dir
         self.bucket_seconds = bucket_seconds
         self.store_deduped = store_deduped
+        self.store_aware = store_aware
 
     def source(self, name: str) -> DataFrame:
         return read_source(self.spark, self.data_dir, name)
@@ -68,8 +70,15 @@ class ColdPath:
 
     @cached_property
     def aware(self) -> DataFrame:
-        """Deduplicated events with their activity-aware session columns."""
-        return sessions.sessionize_aware(self.deduped, bucket_seconds=self.bucket_seconds)
+        """Deduplicated events with their activity-aware session columns.
+
+        With ``store_aware`` the layer is written once and read back: jobs that derive
+        several facts or dimensions from it then run the sessionizer once, not per branch.
+        """
+        aware = sessions.sessionize_aware(self.deduped, bucket_seconds=self.bucket_seconds)
+        if not self.store_aware:
+            return aware
+        return write_table(aware, f"{run_dir(self.spark, 'aware')}/aware")
 
     @cached_property
     def flat_sessions(self) -> DataFrame:

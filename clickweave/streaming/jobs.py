@@ -162,6 +162,10 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
     sessions of the users it touched from their stored events (validated, deduplicated and
     sessionized exactly as in batch) and stores that user set's sessions under the batch id.
     A late event that bridges or extends sessions thus changes them as a rebuild would.
+
+    The touched users include the owners of stored copies of the batch's event ids, and
+    every copy of their ids takes part in deduplication, so a repeated id whose preferred
+    copy moves to another user leaves both users' sessions as a rebuild would.
     """
     events_path, sessions_path = f"{root}/events", f"{root}/sessions"
 
@@ -171,9 +175,12 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
         valid, _ = cleaning.split_dead_letter(tagged)
         valid.drop("raw_body").write.mode("overwrite").parquet(f"{events_path}/batch_id={batch_id}")
         stored = spark.read.parquet(events_path).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        users = spark.read.parquet(f"{events_path}/batch_id={batch_id}").select("user_id").distinct()
-        mine = stored.join(users, "user_id", "left_semi")
-        deduped = cleaning.dedup_events(mine)
+        new = spark.read.parquet(f"{events_path}/batch_id={batch_id}")
+        sharing = stored.join(new.select("event_id"), "event_id", "left_semi").select("user_id")
+        users = new.select("user_id").unionByName(sharing).distinct()
+        ids = stored.join(users, "user_id", "left_semi").select("event_id")
+        copies = stored.join(ids, "event_id", "left_semi")
+        deduped = cleaning.dedup_events(copies).join(users, "user_id", "left_semi")
         flat = sessions.sessionize_flat(deduped, timeout)
         summary = flat.groupBy("user_id", "session_number").agg(
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),

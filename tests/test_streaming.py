@@ -121,3 +121,25 @@ def test_view_status_reports_progress(spark, feed, scratch):
     assert status["active"] is False and status["error"] is None
     assert status["batches"] >= 1
     assert status["input_rows"] == msgs.filter(F.col("stream_offset") < msgs.approxQuantile("stream_offset", [0.5], 0.0)[0]).count()
+
+
+def test_stream_sessions_follow_a_copy_that_moves_between_users(spark, scratch):
+    # Made-up feed: event id e1 first arrives under user_a, then an earlier copy under user_b.
+    import datetime as dt
+    import json
+
+    def msg(offset, enq, event_id, user, ts):
+        body = {"event_id": event_id, "user_id": user, "session_id": "s", "event_type": "page_view",
+                "event_timestamp": ts, "device_type": "tv", "app_version": "3.0.0", "properties": {}}
+        return (0, offset, dt.datetime(2026, 3, 1, 12, enq), json.dumps(body))
+
+    schema = "stream_partition int, stream_offset long, enqueued_at timestamp, body string"
+    first = [msg(0, 0, "e1", "user_a", "2026-03-01T10:00:00Z"), msg(1, 0, "e2", "user_a", "2026-03-01T10:10:00Z")]
+    second = [msg(2, 5, "e1", "user_b", "2026-03-01T09:00:00Z"), msg(3, 5, "e3", "user_b", "2026-03-01T09:05:00Z")]
+    landing, root = f"{scratch}/landing", f"{scratch}/ss"
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
+    sj.run_stream_sessions(_stream(spark, landing), root, f"{root}-cp")
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
+    sj.run_stream_sessions(_stream(spark, landing), root, f"{root}-cp")
+    got = {(r.user_id, r.event_count) for r in sj.read_stream_sessions(spark, root).collect()}
+    assert got == {("user_a", 1), ("user_b", 2)}
