@@ -13,7 +13,7 @@ from clickweave.functions.numeric import pct_half_up, ratio_half_up
 from clickweave.functions.timeparse import epoch_seconds
 from clickweave.operators.sequencing import Accessor, ordered_scan
 from clickweave.operators.totals import attach_totals
-from clickweave.schemas import CONTENT_EVENTS
+from clickweave.schemas import CONTENT_EVENTS, EVENT_TYPES
 
 USER, TS, ID, TYPE = "user_id", "ts", "event_id", "event_type"
 DEFAULT_BUCKET_SECONDS = 3600
@@ -128,6 +128,58 @@ def session_summary(sessionized: DataFrame, id_col: str, number_col: str) -> Dat
     )
 
 
+
+def _type_bit(col: str) -> Column:
+    """A one-bit mask per known event type, so type variety merges with ``bit_or``."""
+    idx = F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col(col)).cast("int")
+    return F.when(idx > 0, F.call_function("shiftleft", F.lit(1).cast("long"), idx)).otherwise(F.lit(0).cast("long"))
+
+
+def session_window_flat(events: DataFrame, timeout: int = 1800, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Flat sessions through Spark's native ``session_window``, one row per session.
+
+    The same rule as :func:`sessionize_flat`: events of a user share a session while
+    whole-second gaps stay within ``timeout``. ``session_window`` gives each event the
+    window ``[t, t + gap]`` and merges a window that starts at or before the previous
+    end, so ``gap = timeout`` over times floored to whole seconds is "gap <= timeout".
+
+    Two passes keep a hot user out of a single task. First, sessions are formed within
+    each (user, time bucket), so a user's events spread over many tasks. Then each partial
+    session ``[s, e]`` opens a window ``[s, e + timeout]``: partial sessions whose
+    edge gap is within ``timeout`` merge, which joins sessions split by a bucket edge.
+    The second pass sees one row per partial session, not per event. Every aggregate
+    (min, max, count, type bitmask) merges, so Spark combines rows before each shuffle.
+    """
+    sec = epoch_seconds(TS)
+    gap = f"{timeout} seconds"
+    first = events.groupBy(
+        USER,
+        F.floor(sec / F.lit(bucket_seconds)).alias("__bkt"),
+        F.session_window(F.timestamp_seconds(sec), gap).alias("__w"),
+    ).agg(
+        F.min(TS).alias("__start"),
+        F.max(TS).alias("__end"),
+        F.count(F.lit(1)).alias("__n"),
+        F.bit_or(_type_bit(TYPE)).alias("__types"),
+    )
+    s, e = epoch_seconds("__start"), epoch_seconds("__end")
+    reach = F.concat((e - s + F.lit(timeout)).cast("string"), F.lit(" seconds"))
+    merged = first.groupBy(USER, F.session_window(F.timestamp_seconds(s), reach).alias("__w")).agg(
+        F.min("__start").alias("session_start"),
+        F.max("__end").alias("session_end"),
+        F.sum("__n").alias("event_count"),
+        F.bit_or("__types").alias("__types"),
+    )
+    return merged.select(
+        USER,
+        "session_start",
+        "session_end",
+        "event_count",
+        F.bit_count("__types").cast("long").alias("distinct_event_types"),
+        (epoch_seconds("session_end") - epoch_seconds("session_start")).alias("duration_seconds"),
+    )
+
+
 def compare_sessionization(
     events: DataFrame,
     timeout: int = 1800,

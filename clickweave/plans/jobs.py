@@ -81,6 +81,11 @@ def flat_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ColdPath(spark, data_dir).flat_sessions
 
 
+def session_window_flat(spark: SparkSession, data_dir: str, timeout: int = 1800) -> DataFrame:
+    """Flat sessions by Spark's native session windows; must equal the flat summary."""
+    return sessions.session_window_flat(ColdPath(spark, data_dir).deduped, timeout)
+
+
 def aware_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per activity-aware session."""
     return ColdPath(spark, data_dir).aware_sessions

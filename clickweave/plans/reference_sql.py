@@ -216,6 +216,15 @@ FLAT_SESSION_SUMMARY = _with(
 FROM events GROUP BY computed_session_id, user_id, session_number""",
 )
 
+# Native session windows must give the flat sessions, without their id and number.
+SESSION_WINDOW_FLAT = _with(
+    SESSION_CTE,
+    f"""SELECT user_id, min(ts) AS session_start, max(ts) AS session_end,
+  count(*) AS event_count, count(DISTINCT event_type) AS distinct_event_types,
+  {_SECS.format('max(ts)')} - {_SECS.format('min(ts)')} AS duration_seconds
+FROM events GROUP BY computed_session_id, user_id, session_number""",
+)
+
 AWARE_SESSION_SUMMARY = _with(
     SESSION_CTE,
     f"""SELECT computed_session_id_aware, user_id, min(ts) AS session_start, max(ts) AS session_end,
@@ -432,6 +441,7 @@ QUERIES = {
     "sessionize_activity_aware": SESSIONIZE_ACTIVITY_AWARE,
     "flat_session_summary": FLAT_SESSION_SUMMARY,
     "aware_session_summary": AWARE_SESSION_SUMMARY,
+    "session_window_flat": SESSION_WINDOW_FLAT,
     "compare_sessionization": COMPARE_SESSIONIZATION,
     "viewing_streaks": VIEWING_STREAKS,
     "binge_streaks": BINGE_STREAKS,
