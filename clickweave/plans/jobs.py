@@ -615,8 +615,11 @@ def sessionization_report(spark: SparkSession, data_dir: str) -> DataFrame:
     aa = aware.agg(F.count(F.lit(1)).alias("aware_sessions"), F.sum("event_count").alias("__ae"),
                    F.sum("duration_seconds").alias("__ad"))
     st = cp.streaks.agg(F.count(F.lit(1)).alias("streaks"), F.count_if(c("titles_played") >= 3).alias("binge_streaks"))
-    affected = sessions.compare_sessionization(cp.deduped).agg(
-        F.count_if(c("sessions_saved") > 0).alias("users_affected"))
+    # Session numbers run from 1 per user, so the largest is the user's session count.
+    per_user = flat.groupBy("user_id").agg(F.max("session_number").alias("__f")).join(
+        aware.groupBy("user_id").agg(F.max("session_number").alias("__a")), "user_id", "full")
+    affected = per_user.agg(
+        F.count_if(F.coalesce(c("__f"), F.lit(0)) > F.coalesce(c("__a"), F.lit(0))).alias("users_affected"))
     j = attach_totals(ev, out, fa, aa, st, affected)
     splits = c("flat_sessions") - c("aware_sessions")
     zero = F.lit(0.0)
