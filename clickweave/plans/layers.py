@@ -152,7 +152,8 @@ class StoredColdPath(ColdPath):
     )
 
     def __init__(self, spark: SparkSession, data_dir: str, root: str, **kw):
-        super().__init__(spark, data_dir, **kw)
+        # Every stored layer is written below ``root``; the base class need not store any.
+        super().__init__(spark, data_dir, **{**kw, "store_deduped": False, "store_aware": False})
         self.root = root
 
 
