@@ -36,3 +36,29 @@ def test_report_matches_its_parts(spark, data_root, folder):
     assert r.avg_duration_aware_sec == _half_up(sum(s.duration_seconds for s in aware), na, 1)
     assert (r.streaks, r.binge_streaks) == (streaks, binges)
     assert r.binge_rate_pct == _half_up(binges * 100, streaks, 1)
+
+
+def test_cold_path_refresh_counts_match_single_jobs(spark, data_root):
+    from clickweave.plans import stream_jobs
+
+    d = str(data_root / "sf0.001")
+    got = {r.layer: r.row_count for r in stream_jobs.cold_path_refresh(spark, d).collect()}
+    tagged = jobs.validate_bronze_events(spark, d)
+    expected = {
+        "bronze": spark.read.parquet(f"{d}/bronze_events.parquet").count(),
+        "valid": tagged.filter("validation_status = 'PASS'").count(),
+        "dead_letter": tagged.filter("validation_status <> 'PASS'").count(),
+        "deduped": jobs.dedup_events(spark, d).count(),
+        "flat_sessions": jobs.flat_session_summary(spark, d).count(),
+        "aware_events": jobs.sessionize_activity_aware(spark, d).count(),
+        "aware_sessions": jobs.aware_session_summary(spark, d).count(),
+        "viewing_streaks": jobs.viewing_streaks(spark, d).count(),
+        "dim_users": jobs.dim_users_scd2(spark, d).count(),
+        "dim_content": jobs.dim_content(spark, d).count(),
+        "dim_date": jobs.dim_date(spark, d).count(),
+        "dim_campaign": jobs.dim_campaign(spark, d).count(),
+        "fact_sessions": jobs.fact_sessions(spark, d).count(),
+        "fact_content_engagement": jobs.fact_content_engagement(spark, d).count(),
+        "fact_ad_attribution": jobs.fact_ad_attribution(spark, d).count(),
+    }
+    assert got == expected
