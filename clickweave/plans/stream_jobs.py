@@ -158,7 +158,7 @@ def incremental_dedup_merge(spark: SparkSession, data_dir: str, cutoff: str = "2
 
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the star schema and reload every table from its staging result."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     root = run_dir(spark, "warehouse")
     return warehouse.load_warehouse(spark, warehouse.staging_tables(cp), "clickweave_wh", root)
 
@@ -171,4 +171,4 @@ def cold_path_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six metric views registered for SQL users, with their row counts."""
-    return warehouse.publish_metric_views(spark, ColdPath(spark, data_dir))
+    return warehouse.publish_metric_views(spark, ColdPath(spark, data_dir, store_aware=True))
