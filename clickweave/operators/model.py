@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import ratio_half_up
 from clickweave.functions.payload import extract_properties
 from clickweave.functions.timeparse import epoch_seconds
+from clickweave.operators.sequencing import ordered_scan
 from clickweave.schemas import SUBSCRIPTION_TIERS
 
 SESSION_ID = "computed_session_id_aware"
@@ -160,18 +161,28 @@ def apply_subscription_changes(users: DataFrame, aware: DataFrame, tiers=SUBSCRI
         F.col("new_tier").alias("subscription_tier"),
         "behavioral_archetype",
     )
-    w = Window.partitionBy("user_id").orderBy("ts", "kind", "event_id")
-    seq = base.unionByName(change_rows).withColumn("prev_tier", F.lag("subscription_tier").over(w))
-    opened = seq.filter((F.col("kind") == 0) | (F.col("subscription_tier") != F.col("prev_tier")))
-    wv = Window.partitionBy("user_id").orderBy("ts", "kind", "event_id")
-    return opened.select(
+    # Order within a user: time, the starting row before changes, then event id.
+    seq = base.unionByName(change_rows).withColumn("__order", F.concat(F.col("kind").cast("string"), "event_id"))
+
+    def opens(prev, cur) -> Column:
+        new_tier = ~cur("subscription_tier").eqNullSafe(prev("subscription_tier"))
+        return F.when(prev("ts").isNull() | (cur("kind") == 0) | new_tier, 1).otherwise(0)
+
+    # The skew-safe ordered scan gives the previous row and the running count of versions
+    # without sending all of one user's rows to one task.
+    scanned = ordered_scan(seq, "user_id", "ts", "__order", ["subscription_tier", "kind"], {"opens": opens}, ("opens",))
+    opened = scanned.filter(F.col("opens") == 1).select(
         "user_id",
-        F.row_number().over(wv).cast("long").alias("version"),
+        F.col("opens_number").cast("long").alias("version"),
         "subscription_tier",
         "behavioral_archetype",
         F.col("ts").alias("valid_from"),
-        F.lead("ts").over(wv).alias("valid_to"),
-    ).withColumn("is_current", F.when(F.col("valid_to").isNull(), 1).otherwise(0).cast("int"))
+    )
+    # Version v ends where version v + 1 starts; (user, version) keys are unique.
+    ends = opened.select("user_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    return opened.join(ends, ["user_id", "version"], "left").withColumn(
+        "is_current", F.when(F.col("valid_to").isNull(), 1).otherwise(0).cast("int")
+    )
 
 
 def _count_type(t: str) -> Column:
