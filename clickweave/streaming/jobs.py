@@ -28,7 +28,24 @@ def message_stream(spark: SparkSession, source_dir: str, glob: str | None = None
     return reader.load(source_dir)
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    The default provider holds every key in executor memory; stream dedup remembers every
+    event id and the hot views every bucket, which outgrows memory on a long-running
+    feed. Spark records the provider in each checkpoint, so a restarted query keeps it.
+    """
+    if spark.conf.get(_STATE_PROVIDER, _DEFAULT_PROVIDER) == _DEFAULT_PROVIDER:
+        spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
+
+
 def _run(query_writer, checkpoint: str) -> StreamingQuery:
+    use_rocksdb_state(SparkSession.getActiveSession())
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q

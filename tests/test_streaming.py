@@ -143,3 +143,11 @@ def test_stream_sessions_follow_a_copy_that_moves_between_users(spark, scratch):
     sj.run_stream_sessions(_stream(spark, landing), root, f"{root}-cp")
     got = {(r.user_id, r.event_count) for r in sj.read_stream_sessions(spark, root).collect()}
     assert got == {("user_a", 1), ("user_b", 2)}
+
+
+def test_stateful_views_keep_state_in_rocksdb(spark, feed, scratch):
+    _, landing, _ = feed
+    sj.run_view(_stream(spark, landing), "volume", f"{scratch}/v", f"{scratch}/v-cp")
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
+    import glob
+    assert glob.glob(f"{scratch}/v-cp/state/**/*.zip", recursive=True)
