@@ -44,8 +44,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB_PROVIDER)
 
 
-def _run(query_writer, checkpoint: str) -> StreamingQuery:
-    use_rocksdb_state(SparkSession.getActiveSession())
+def _run(query_writer, checkpoint: str, spark: SparkSession) -> StreamingQuery:
+    use_rocksdb_state(spark)
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
@@ -80,7 +80,8 @@ def run_ingest(messages: DataFrame, bronze_path: str, checkpoint: str) -> None:
     offsets in the checkpoint, so a restart neither loses nor repeats a message.
     """
     decoded = decode_messages(messages)
-    _run(decoded.writeStream.format("parquet").option("path", bronze_path).outputMode("append"), checkpoint)
+    writer = decoded.writeStream.format("parquet").option("path", bronze_path).outputMode("append")
+    _run(writer, checkpoint, messages.sparkSession)
 
 
 def run_dual_write(messages: DataFrame, hot_path: str, cold_path: str, checkpoint: str) -> None:
@@ -97,7 +98,7 @@ def run_dual_write(messages: DataFrame, hot_path: str, cold_path: str, checkpoin
         cold(batch, batch_id)
         batch.unpersist()
 
-    _run(decode_messages(messages).writeStream.foreachBatch(both), checkpoint)
+    _run(decode_messages(messages).writeStream.foreachBatch(both), checkpoint, messages.sparkSession)
 
 
 # ---------------------------------------------------------------- hot views
@@ -116,7 +117,8 @@ def run_view(
     if watermark:
         events = events.withWatermark("ts", watermark)
     agg = VIEWS[view](events)
-    return _run(agg.writeStream.outputMode("update").foreachBatch(store.batch_writer(target)), checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(store.batch_writer(target))
+    return _run(writer, checkpoint, messages.sparkSession)
 
 
 def read_view(spark: SparkSession, target: str, view: str) -> DataFrame:
@@ -161,7 +163,8 @@ def run_stream_dedup(messages: DataFrame, target: str, checkpoint: str) -> None:
             )
         ).alias("c")
     )
-    _run(first.writeStream.outputMode("update").foreachBatch(store.batch_writer(target)), checkpoint)
+    writer = first.writeStream.outputMode("update").foreachBatch(store.batch_writer(target))
+    _run(writer, checkpoint, messages.sparkSession)
 
 
 def read_stream_dedup(spark: SparkSession, target: str) -> DataFrame:
@@ -205,7 +208,7 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
         ).drop("session_number")
         summary.write.mode("overwrite").parquet(f"{sessions_path}/batch_id={batch_id}")
 
-    _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint)
+    _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
 
 
 def read_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
