@@ -211,6 +211,34 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
     _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
 
 
+def run_stream_sessions_bounded(
+    messages: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours", timeout: int = 1800
+) -> StreamingQuery:
+    """Flat sessions over a long-running feed whose events are at most ``lateness`` late.
+
+    Spark's streaming ``session_window`` keeps only open sessions in the state store, and
+    the watermark (newest event time seen, minus ``lateness``) closes them: a session is
+    appended to ``target`` once, when the watermark passes its last event plus the
+    timeout, and its state is dropped. Work per batch is bounded by the open sessions and
+    the batch, not by history. Events behind the watermark are dropped, and repeats are
+    dropped by event id while their copies are within the watermark (the first copy
+    received wins). Times are floored to whole seconds, and a gap equal to the timeout
+    stays in the session, as in :func:`clickweave.operators.sessions.sessionize_flat`.
+    For unbounded lateness, :func:`run_stream_sessions` recomputes exactly instead.
+    """
+    valid, _ = cleaning.split_dead_letter(cleaning.validate_events(decode_messages(messages)))
+    events = (
+        valid.withColumn("__sec", F.timestamp_seconds(F.unix_seconds("ts")))
+        .withWatermark("__sec", lateness)
+        .dropDuplicatesWithinWatermark(["event_id"])
+    )
+    closed = events.groupBy("user_id", F.session_window("__sec", f"{timeout} seconds")).agg(
+        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("event_count")
+    ).select("user_id", "session_start", "session_end", "event_count")
+    writer = closed.writeStream.outputMode("append").format("parquet").option("path", target)
+    return _run(writer, checkpoint, messages.sparkSession)
+
+
 def read_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Current sessions: per user, those stored by the last batch that touched the user."""
     stored = spark.read.parquet(f"{root}/sessions")

@@ -151,3 +151,27 @@ def test_stateful_views_keep_state_in_rocksdb(spark, feed, scratch):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
     import glob
     assert glob.glob(f"{scratch}/v-cp/state/**/*.zip", recursive=True)
+
+
+def test_bounded_stream_sessions_emit_closed_sessions_once(spark, data_root, scratch):
+    msgs = spark.read.parquet(str(data_root / "sf0.001" / "event_messages.parquet"))
+    # The feed lands in three rounds in enqueue order, with a restart after each.
+    enq = F.unix_micros("enqueued_at")
+    cuts = msgs.select(enq.alias("e")).approxQuantile("e", [0.33, 0.66], 0.0)
+    landing, target, cp = f"{scratch}/landing", f"{scratch}/bounded", f"{scratch}/bounded-cp"
+    marks = []
+    for lo, hi in [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]:
+        part = msgs.filter((enq >= lo) if lo is not None else F.lit(True))
+        part = part.filter((enq < hi) if hi is not None else F.lit(True))
+        part.coalesce(1).write.mode("append").parquet(landing)
+        q = sj.run_stream_sessions_bounded(_stream(spark, landing), target, cp, lateness="6 hours")
+        marks += [p["eventTime"].get("watermark") for p in q.recentProgress]
+    watermark = F.to_timestamp(F.lit(max(m for m in marks if m)))
+    got = spark_rows(spark.read.parquet(target))
+    valid, _ = cleaning.split_dead_letter(cleaning.validate_events(decode_messages(msgs)))
+    flat = sessions.session_summary(sessions.sessionize_flat(cleaning.dedup_events(valid)), "computed_session_id",
+                                    "session_number")
+    cols = ["user_id", "session_start", "session_end", "event_count"]
+    closed = flat.filter(F.unix_seconds("session_end") + 1800 < F.unix_seconds(watermark))
+    assert len(got) == len(set(got)) and len(got) > 0
+    assert got == spark_rows(closed, cols)
