@@ -224,7 +224,9 @@ def run_stream_sessions_bounded(
     dropped by event id while their copies are within the watermark (the first copy
     received wins). Times are floored to whole seconds, and a gap equal to the timeout
     stays in the session, as in :func:`clickweave.operators.sessions.sessionize_flat`.
-    For unbounded lateness, :func:`run_stream_sessions` recomputes exactly instead.
+    The watermark follows the newest event time, so a client clock far ahead moves it
+    forward for everyone; such rows belong in validation upstream. For unbounded
+    lateness, :func:`run_stream_sessions` recomputes exactly instead.
     """
     valid, _ = cleaning.split_dead_letter(cleaning.validate_events(decode_messages(messages)))
     events = (
