@@ -45,3 +45,43 @@ def test_flat_sessions_match_loop(spark, data, bucket):
     for r in flat.groupBy("user_id", "session_number").count().orderBy("user_id", "session_number").collect():
         got.setdefault(r.user_id, []).append(r["count"])
     assert got == _loop(rows)
+
+
+CONTENT = {"content_play", "content_pause", "content_resume", "content_complete", "content_abandon"}
+TYPES = ["page_view", "search", "content_play", "content_pause", "content_complete"]
+
+
+def _aware_loop(rows):
+    """rows: (event_id, user, type, seconds). A longer timeout between two content events."""
+    out = {}
+    for user in sorted({r[1] for r in rows}):
+        mine = sorted((r for r in rows if r[1] == user), key=lambda r: (r[3], r[0]))
+        sizes, prev = [], None
+        for _, _, etype, sec in mine:
+            limit = 3600 if prev is not None and etype in CONTENT and prev[0] in CONTENT else TIMEOUT
+            if prev is None or math.floor(sec) - math.floor(prev[1]) > limit:
+                sizes.append(0)
+            sizes[-1] += 1
+            prev = (etype, sec)
+        out[user] = sizes
+    return out
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(data=st.lists(st.tuples(st.sampled_from(["u", "v"]), st.sampled_from(TYPES), gaps), min_size=1, max_size=40),
+       bucket=st.sampled_from([60, 3600, 10**9]))
+def test_aware_and_native_sessions_match_loops(spark, data, bucket):
+    clock, rows = {}, []
+    for i, (user, etype, gap) in enumerate(data):
+        clock[user] = clock.get(user, 0.0) + gap
+        rows.append((f"e{i:03d}", user, etype, round(clock[user], 3)))
+    d = deduped(spark, [(eid, user, etype, sec, {}) for eid, user, etype, sec in rows])
+    aware = sessions.sessionize_aware(d, bucket_seconds=bucket)
+    got = {}
+    for r in aware.groupBy("user_id", "session_number_aware").count().orderBy("user_id", "session_number_aware").collect():
+        got.setdefault(r.user_id, []).append(r["count"])
+    assert got == _aware_loop(rows)
+    native = {}
+    for r in sessions.session_window_flat(d, TIMEOUT, bucket).orderBy("user_id", "session_start").collect():
+        native.setdefault(r.user_id, []).append(r.event_count)
+    assert native == _loop([(eid, user, sec) for eid, user, _, sec in rows])
