@@ -66,7 +66,8 @@ def contained_items(
     looked_up = looked_up.select("doc_id", "bound", F.explode("hashes").alias("hash")).where("hash <= bound").select("doc_id", "hash")
     candidates = stored(looked_up.join(stored(samples.select("item_id", "hash"), "item-samples"), "hash").select("doc_id", "item_id").distinct(), "candidates")
 
-    pairs = docs.join(candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids")), "doc_id")
+    # Candidates grow with the documents, so they are never broadcast.
+    pairs = docs.join(candidates.groupBy("doc_id").agg(F.collect_set("item_id").alias("item_ids")).hint("merge"), "doc_id")
     pairs = pairs.select("doc_id", shingle_hashes(F.col("text"), words).alias("held"), "item_ids")
     pairs = pairs.select("doc_id", "held", F.explode("item_ids").alias("item_id")).join(items, "item_id")
     matched = pairs.select("doc_id", "item_id", F.size(F.array_intersect("hashes", "held")).alias("matched"), F.size("hashes").alias("n_shingles"))
