@@ -52,7 +52,7 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     for selector in range(len(BITS) - 1, 0, -1):
         count, bits = int(COUNTS[selector]), int(BITS[selector])
         if bits >= most:
-            choice[np.minimum(here + count, until) > here] = selector
+            choice.fill(selector)
             continue
         wide = np.where(ids >> np.uint64(bits), here, np.int32(n))
         fits = np.minimum.accumulate(wide[::-1])[::-1] >= np.minimum(here + count, until)

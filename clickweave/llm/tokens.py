@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterable
 from functools import cache
 
@@ -32,13 +33,14 @@ class Remembered:
     def lookup(self, lists: list[list]) -> dict:
         """A mapping from every string in the lists to its ids as 32-bit integers."""
         known = self.known
-        new = list({x for strings in lists for x in strings if x not in known})
+        wanted = set().union(*lists)
+        new = list(wanted.difference(known))
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = list({x for strings in lists for x in strings})
+            new = list(wanted)
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
-            known.update(zip(part, (np.array(ids, "<u4").tobytes() for ids in self.encode(part))))
+            known.update(zip(part, (array("I", ids).tobytes() for ids in self.encode(part))))
         return known
 
 
@@ -65,7 +67,7 @@ class ByteLevelEncoder:
         known = self.words.lookup([x for x in plain if x])
         whole = iter(self.encode([t for t, words in zip(texts, plain) if words is None]))
         return [
-            np.array(next(whole), np.uint32) if words is None else np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
+            np.array(next(whole), np.uint32) if words is None else np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32)
             for words in plain
         ]
 
@@ -82,7 +84,7 @@ class PieceEncoder:
 
     def __call__(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         known = self.words.lookup(texts)
-        return [np.frombuffer(b"".join([known[w] for w in words]), np.uint32) for words in texts]
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), np.uint32) for words in texts]
 
 
 @cache
