@@ -28,7 +28,7 @@ def trunc_div(num: Column | str, den: Column | str) -> Column:
 def ratio_half_up(num: Column | str | int, den: Column | str | int, scale: int, precision: int = 38) -> Column:
     """``num / den`` for integers, rounded half away from zero to ``scale`` decimals.
 
-    Null when ``den`` is 0 or null. Result type is ``decimal(precision, scale)``.
+    Null when ``den`` is 0 or null, or when the ratio exceeds the type. Result type is ``decimal(precision, scale)``.
     """
     n, d = _col(num).cast("long"), _col(den).cast("long")
     factor = 10**scale
@@ -36,7 +36,7 @@ def ratio_half_up(num: Column | str | int, den: Column | str | int, scale: int,
     q = F.call_function("div", an * F.lit(2 * factor) + ad, ad * F.lit(2))
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
     value = signed.cast("decimal(38,0)") / F.lit(factor).cast("decimal(38,0)")
-    return F.when(d != 0, value.cast(f"decimal({precision},{scale})"))
+    return F.when(d != 0, value.try_cast(f"decimal({precision},{scale})"))
 
 
 def pct_half_up(part: Column | str | int, whole: Column | str | int, scale: int = 2, precision: int = 5) -> Column:

@@ -49,7 +49,7 @@ def typed(text: Column, spark_type: str) -> Column:
         return text
     if spark_type in ("int", "bigint", "long"):
         # JSON integers or text of an optional sign and digits only.
-        return F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast(spark_type))
+        return F.when(text.rlike(r"^[+-]?\d+\z"), text.try_cast(spark_type))
     return text.try_cast(spark_type)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A full ISO-8601 instant: date, 'T', time to the second, optional 1-9 digit fraction,
 # then 'Z' or a +HH:mm / -HH:mm offset.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c: Column | str) -> Column:

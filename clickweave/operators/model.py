@@ -325,9 +325,9 @@ def fact_ad_attribution(typed: DataFrame) -> DataFrame:
         F.col("ts").alias("conversion_timestamp"),
         "conversion_value",
     )
-    chain = imp.join(clk, imp.impression_event_id == clk.__imp, "left").join(
-        cnv, F.col("click_event_id") == cnv.__clk, "left"
-    )
+    # Clicks first: most impressions have none, and their null keys would meet in one task.
+    followed = clk.join(cnv, clk.click_event_id == cnv.__clk, "left")
+    chain = imp.join(followed, imp.impression_event_id == followed.__imp, "left")
     return chain.select(
         F.col("impression_event_id").alias("attribution_id"),
         "user_id",

@@ -110,11 +110,13 @@ def detect_anomalies(series: DataFrame, key: str, idx: str = "idx", value: str =
     at the same phase (index mod ``period``). The residual's score is its distance beyond
     the nearer quartile in interquartile ranges (0 between the quartiles); a point is
     anomalous (+1 / -1) when the score's size exceeds ``threshold``. With zero spread any
-    residual outside the quartiles is flagged and scored 0.
+    residual outside the quartiles is flagged and scored 0. Residuals below a billionth of
+    the largest value are rounding noise and count as 0.
     """
     x, i = F.col(value).cast("double"), F.col(idx).cast("double")
     fit = series.groupBy(key).agg(
-        F.regr_slope(x, i).alias("__slope"), F.regr_intercept(x, i).alias("__icpt"), F.avg(x).alias("__mean")
+        F.regr_slope(x, i).alias("__slope"), F.regr_intercept(x, i).alias("__icpt"), F.avg(x).alias("__mean"),
+        F.max(F.abs(x)).alias("__size"),
     )
     s = series.join(fit, key)
     trend = F.coalesce(F.col("__icpt"), F.col("__mean")) + F.coalesce(F.col("__slope"), F.lit(0.0)) * i
@@ -122,7 +124,8 @@ def detect_anomalies(series: DataFrame, key: str, idx: str = "idx", value: str =
     s = s.withColumn("__phase", F.pmod(F.col(idx), F.lit(period)))
     seasonal = s.groupBy(key, "__phase").agg(F.median("__d").alias("__seasonal"))
     s = s.join(seasonal, [key, "__phase"]).withColumn("baseline", F.col("__trend") + F.col("__seasonal"))
-    s = s.withColumn("__r", x - F.col("baseline"))
+    away = x - F.col("baseline")
+    s = s.withColumn("__r", F.when(F.abs(away) <= F.col("__size") * 1e-9, 0.0).otherwise(away))
     spread = s.groupBy(key).agg(F.percentile("__r", [0.25, 0.75]).alias("__q"))
     s = s.join(spread, key)
     r, q1, q3 = F.col("__r"), F.col("__q")[0], F.col("__q")[1]
@@ -135,7 +138,7 @@ def detect_anomalies(series: DataFrame, key: str, idx: str = "idx", value: str =
         .otherwise(0)
     )
     s = s.withColumn("score", score).withColumn("anomaly", anomaly.cast("int"))
-    return s.drop("__slope", "__icpt", "__mean", "__trend", "__d", "__phase", "__seasonal", "__r", "__q")
+    return s.drop("__slope", "__icpt", "__mean", "__size", "__trend", "__d", "__phase", "__seasonal", "__r", "__q")
 
 
 def detect_price_anomalies(prices: DataFrame, step_days: int = 7, period: int = 7, threshold: float = 1.5) -> DataFrame:

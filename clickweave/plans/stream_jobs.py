@@ -20,12 +20,13 @@ from clickweave.streaming import alerts
 from clickweave.streaming import jobs as sj
 from clickweave.streaming.views import timed_events, VIEWS
 
-MESSAGES = "event_messages.parquet"
+# A pattern, so that a single file and a folder of part files both read as a stream.
+MESSAGES = "event_messages.parque[t]"
 DEFAULT_NOW = "2026-03-15T12:00:00Z"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sj.message_stream(spark, data_dir, glob=MESSAGES)
+    return sj.message_stream(spark, f"{data_dir.rstrip('/')}/{MESSAGES}")
 
 
 def ingest_event_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,14 +141,6 @@ def streaming_flat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.read_stream_sessions(spark, root)
 
 
-def streaming_flat_sessions_bounded(spark: SparkSession, data_dir: str, lateness: str = "6 hours") -> DataFrame:
-    """Flat 30-minute sessions closed by a watermark over the live feed, with bounded state."""
-    use_utc(spark)
-    root = run_dir(spark, "stream-sessions-bounded")
-    sj.run_stream_sessions_bounded(_stream(spark, data_dir), f"{root}/sessions", f"{root}/checkpoint", lateness)
-    return spark.read.parquet(f"{root}/sessions")
-
-
 def incremental_dedup_merge(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-09T00:00:00Z") -> DataFrame:
     """Deduplicated events before the cutoff, upserted with the valid rows arriving after it."""
     cp = ColdPath(spark, data_dir)

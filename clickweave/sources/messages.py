@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from clickweave.schemas import ENVELOPE_FIELDS, MESSAGE_SCHEMA
+from clickweave.schemas import ENVELOPE_FIELDS
 
 _CORRUPT = "_undecodable"
 _BODY_SCHEMA = StructType(
@@ -30,7 +30,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     ``raw_body``; ``ingested_at`` is the broker's enqueue time. Repeats are kept.
     """
     j = F.col("__msg")
-    bad = j.isNull() | j[_CORRUPT].isNotNull()
+    # Only as the one element of an array does text after the object count as an error.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "body", F.lit("]")), "array<struct<event_id:string>>")) == 1
+    bad = j.isNull() | j[_CORRUPT].isNotNull() | ~F.coalesce(alone, F.lit(False))
     return messages.withColumn("__msg", decode_body(F.col("body"))).select(
         "stream_partition",
         "stream_offset",
@@ -40,18 +42,6 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker messages landed as Parquet files, read as an unbounded stream.
-
-    A Kafka source gives the same columns after a projection of partition, offset,
-    timestamp and value; the decoder downstream is shared.
-    """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
-
-
 def encode_events_json(events: DataFrame, key: str = "event_id") -> DataFrame:
     """Events to JSON message bodies with the payload as a JSON string.
 

@@ -18,11 +18,9 @@ from clickweave.streaming import store
 from clickweave.streaming.views import VIEW_KEYS, VIEWS, timed_events
 
 
-def message_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Broker messages landed as Parquet files in ``source_dir``, read as a stream."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.load(source_dir)
@@ -104,19 +102,13 @@ def run_dual_write(messages: DataFrame, hot_path: str, cold_path: str, checkpoin
 # ---------------------------------------------------------------- hot views
 
 
-def run_view(
-    messages: DataFrame, view: str, target: str, checkpoint: str, watermark: str | None = None
-) -> StreamingQuery:
+def run_view(messages: DataFrame, view: str, target: str, checkpoint: str) -> StreamingQuery:
     """Maintain one hot view: a stateful aggregation whose updated rows land per batch.
 
-    Without a watermark no late row is ever dropped: it updates its event-time bucket in
-    the state store. A watermark bounds the state at the price of dropping rows later
-    than it.
+    There is no watermark, so no late row is ever dropped: it updates its event-time
+    bucket in the state store.
     """
-    events = timed_events(decode_messages(messages))
-    if watermark:
-        events = events.withWatermark("ts", watermark)
-    agg = VIEWS[view](events)
+    agg = VIEWS[view](timed_events(decode_messages(messages)))
     writer = agg.writeStream.outputMode("update").foreachBatch(store.batch_writer(target))
     return _run(writer, checkpoint, messages.sparkSession)
 
@@ -126,7 +118,7 @@ def read_view(spark: SparkSession, target: str, view: str) -> DataFrame:
     return store.latest_per_key(store.read_batches(spark, target), VIEW_KEYS[view])
 
 
-def run_hot_views(messages_fn, root: str, watermark: str | None = None) -> dict[str, str]:
+def run_hot_views(messages_fn, root: str) -> dict[str, str]:
     """Backfill and then maintain all four hot views below ``root``; returns their paths.
 
     ``messages_fn()`` gives a fresh message stream per view. The first run processes all
@@ -135,7 +127,7 @@ def run_hot_views(messages_fn, root: str, watermark: str | None = None) -> dict[
     paths = {}
     for view in VIEWS:
         target = f"{root}/views/{view}"
-        run_view(messages_fn(), view, target, f"{root}/checkpoints/{view}", watermark)
+        run_view(messages_fn(), view, target, f"{root}/checkpoints/{view}")
         paths[view] = target
     return paths
 
@@ -211,36 +203,6 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
     _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
 
 
-def run_stream_sessions_bounded(
-    messages: DataFrame, target: str, checkpoint: str, lateness: str = "6 hours", timeout: int = 1800
-) -> StreamingQuery:
-    """Flat sessions over a long-running feed whose events are at most ``lateness`` late.
-
-    Spark's streaming ``session_window`` keeps only open sessions in the state store, and
-    the watermark (newest event time seen, minus ``lateness``) closes them: a session is
-    appended to ``target`` once, when the watermark passes its last event plus the
-    timeout, and its state is dropped. Work per batch is bounded by the open sessions and
-    the batch, not by history. Events behind the watermark are dropped, and repeats are
-    dropped by event id while their copies are within the watermark (the first copy
-    received wins). Times are floored to whole seconds, and a gap equal to the timeout
-    stays in the session, as in :func:`clickweave.operators.sessions.sessionize_flat`.
-    The watermark follows the newest event time, so a client clock far ahead moves it
-    forward for everyone; such rows belong in validation upstream. For unbounded
-    lateness, :func:`run_stream_sessions` recomputes exactly instead.
-    """
-    valid, _ = cleaning.split_dead_letter(cleaning.validate_events(decode_messages(messages)))
-    events = (
-        valid.withColumn("__sec", F.timestamp_seconds(F.unix_seconds("ts")))
-        .withWatermark("__sec", lateness)
-        .dropDuplicatesWithinWatermark(["event_id"])
-    )
-    closed = events.groupBy("user_id", F.session_window("__sec", f"{timeout} seconds")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("event_count")
-    ).select("user_id", "session_start", "session_end", "event_count")
-    writer = closed.writeStream.outputMode("append").format("parquet").option("path", target)
-    return _run(writer, checkpoint, messages.sparkSession)
-
-
 def read_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Current sessions: per user, those stored by the last batch that touched the user."""
     stored = spark.read.parquet(f"{root}/sessions")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickweave.operators import cleaning, sessions
+from clickweave.plans import stream_jobs
 from clickweave.sources.messages import decode_messages
 from clickweave.streaming import jobs as sj
 from clickweave.streaming.views import VIEWS, timed_events
@@ -70,11 +71,13 @@ def test_ingest_exactly_once_across_restart(spark, feed, scratch):
 
 def test_undecodable_bodies_are_kept(spark, feed):
     msgs, _, _ = feed
-    bad = spark.createDataFrame([(1, 0, None, '{"event_id": "x"'), (1, 1, None, '{"event_id": "y", "properties": {"a": 1}}')],
+    bad = spark.createDataFrame([(1, 0, None, '{"event_id": "x"'), (1, 1, None, '{"event_id": "y", "properties": {"a": 1}}'),
+                                 (1, 2, None, '{"event_id": "z"} more'), (1, 3, None, '{"event_id": "z"}{"event_id": "w"}')],
                                 "stream_partition int, stream_offset long, enqueued_at timestamp, body string")
     rows = {r.stream_offset: r for r in decode_messages(bad).collect()}
     assert rows[0].event_id is None and rows[0].raw_body == '{"event_id": "x"'
     assert rows[1].event_id == "y" and rows[1].raw_body is None and rows[1].properties == '{"a":1}'
+    assert all(rows[n].event_id is None and rows[n].raw_body for n in (2, 3))
 
 
 def test_dual_write_stores_match(spark, feed, scratch):
@@ -153,25 +156,8 @@ def test_stateful_views_keep_state_in_rocksdb(spark, feed, scratch):
     assert glob.glob(f"{scratch}/v-cp/state/**/*.zip", recursive=True)
 
 
-def test_bounded_stream_sessions_emit_closed_sessions_once(spark, data_root, scratch):
+def test_feed_reads_from_one_file_and_from_a_folder(spark, data_root, scratch):
     msgs = spark.read.parquet(str(data_root / "sf0.001" / "event_messages.parquet"))
-    # The feed lands in three rounds in enqueue order, with a restart after each.
-    enq = F.unix_micros("enqueued_at")
-    cuts = msgs.select(enq.alias("e")).approxQuantile("e", [0.33, 0.66], 0.0)
-    landing, target, cp = f"{scratch}/landing", f"{scratch}/bounded", f"{scratch}/bounded-cp"
-    marks = []
-    for lo, hi in [(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]:
-        part = msgs.filter((enq >= lo) if lo is not None else F.lit(True))
-        part = part.filter((enq < hi) if hi is not None else F.lit(True))
-        part.coalesce(1).write.mode("append").parquet(landing)
-        q = sj.run_stream_sessions_bounded(_stream(spark, landing), target, cp, lateness="6 hours")
-        marks += [p["eventTime"].get("watermark") for p in q.recentProgress]
-    watermark = F.to_timestamp(F.lit(max(m for m in marks if m)))
-    got = spark_rows(spark.read.parquet(target))
-    valid, _ = cleaning.split_dead_letter(cleaning.validate_events(decode_messages(msgs)))
-    flat = sessions.session_summary(sessions.sessionize_flat(cleaning.dedup_events(valid)), "computed_session_id",
-                                    "session_number")
-    cols = ["user_id", "session_start", "session_end", "event_count"]
-    closed = flat.filter(F.unix_seconds("session_end") + 1800 < F.unix_seconds(watermark))
-    assert len(got) == len(set(got)) and len(got) > 0
-    assert got == spark_rows(closed, cols)
+    msgs.repartition(3).write.parquet(f"{scratch}/event_messages.parquet")
+    for folder in (scratch, str(data_root / "sf0.001")):
+        assert stream_jobs.ingest_event_messages(spark, folder).count() == msgs.count()
