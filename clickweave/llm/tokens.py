@@ -5,8 +5,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterable
-from functools import cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache, lru_cache
 
 import numpy as np
 
@@ -14,6 +14,11 @@ import numpy as np
 REMEMBERED = 500_000
 #: White space that is not one plain space or line break between two words.
 _ODD_SPACE = re.compile(r"\s\s|[^\S \n]")
+#: A Latin word after a space and the ASCII punctuation behind it: two pre-tokens. An apostrophe may belong to either.
+_WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
+#: Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others from code point 256 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SIGNS = dict(zip(_HIDDEN, range(256, 256 + len(_HIDDEN))))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -27,7 +32,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 class Remembered:
     """Encodes many short strings, each distinct one once."""
 
-    def __init__(self, encode: Callable[[list], Iterable[list[int]]]):
+    def __init__(self, encode: Callable[[list], Iterable[Sequence[int]]]):
         self.encode, self.known = encode, {}
 
     def lookup(self, lists: list[list]) -> dict:
@@ -49,7 +54,9 @@ class ByteLevelEncoder:
 
     The tokenizer first splits a text into pre-tokens and never merges across them. A single
     space or line break between two visible characters always starts a new one, so the words
-    between such places can be encoded apart; other texts are encoded whole.
+    between such places can be encoded apart; other texts are encoded whole. Plain words are
+    split from their punctuation here and go straight to the tokenizer's model, which halves
+    the time of a new word.
     """
 
     def __init__(self, path: str):
@@ -59,8 +66,18 @@ class ByteLevelEncoder:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.encode_special_tokens = True
         self.encode = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        model = tokenizer.model
+        self.pretoken = lru_cache(REMEMBERED)(
+            lambda part: array("I", [x.id for x in model.tokenize(part.encode().decode("latin-1").translate(_BYTE_SIGNS))])
+        )
+        self.words = Remembered(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> Iterator[Sequence[int]]:
         # A word stands for " word"; one that opens a text is marked, one after a line break holds it.
-        self.words = Remembered(lambda words: self.encode([w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w for w in words]))
+        words = [w[1:] if w[:1] == "\r" else w if w[:1] == "\n" else " " + w for w in words]
+        plain = [_WORD.fullmatch(w) for w in words]
+        others = iter(self.encode([w for w, match in zip(words, plain) if not match]))
+        return (self.pretoken(match[1]) + self.pretoken(match[2]) if match else next(others) for match in plain)
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         plain = [None if _ODD_SPACE.search(t) else ("\r" + t).replace("\n", " \n").split(" ") for t in texts]

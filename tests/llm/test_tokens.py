@@ -51,6 +51,12 @@ def test_words_encode_as_in_the_whole_text(vocabulary, whole):
     assert [x.tolist() for x in byte_level_encoder(vocabulary)(texts)] == [whole(t) for t in texts]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("abZé×ßɏɐ日 's'tll_-^`~{}[]<|>\n.,%019²ª\xad\x7f", max_size=40), min_size=1))
+def test_punctuation_and_letters_encode_as_in_the_whole_text(vocabulary, whole, texts):
+    assert [x.tolist() for x in byte_level_encoder(vocabulary)(texts)] == [whole(t) for t in texts]
+
+
 def test_files_hold_all_ids_in_order(spark, scratch, vocabulary, whole):
     rng = random.Random(16)
     texts = ODD_TEXTS + [prose(rng, rng.randrange(1, 400)) for _ in range(60)]
