@@ -18,7 +18,7 @@ from clickweave.sources.messages import decode_messages
 from clickweave.sources.tables import read_source
 from clickweave.streaming import alerts
 from clickweave.streaming import jobs as sj
-from clickweave.streaming.views import timed_events, VIEWS
+from clickweave.streaming.views import VIEWS, as_read, timed_events
 
 # A pattern, so that a single file and a folder of part files both read as a stream.
 MESSAGES = "event_messages.parque[t]"
@@ -102,7 +102,7 @@ def latest_volume_buckets(spark: SparkSession, data_dir: str, n: int = 12) -> Da
 def _batch_view(spark: SparkSession, data_dir: str, view: str) -> DataFrame:
     """A hot view computed over the whole feed as a batch (same definition as the stream)."""
     use_utc(spark)
-    return VIEWS[view](timed_events(decode_messages(read_source(spark, data_dir, "event_messages"))))
+    return as_read(view, VIEWS[view](timed_events(decode_messages(read_source(spark, data_dir, "event_messages")))))
 
 
 def violation_alert(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW) -> DataFrame:

@@ -15,7 +15,7 @@ from clickweave.operators import cleaning, sessions
 from clickweave.schemas import MESSAGE_SCHEMA
 from clickweave.sources.messages import decode_messages
 from clickweave.streaming import store
-from clickweave.streaming.views import VIEW_KEYS, VIEWS, timed_events
+from clickweave.streaming.views import VIEW_KEYS, VIEWS, as_read, timed_events
 
 
 def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -114,8 +114,8 @@ def run_view(messages: DataFrame, view: str, target: str, checkpoint: str) -> St
 
 
 def read_view(spark: SparkSession, target: str, view: str) -> DataFrame:
-    """Current rows of a stored hot view: per key, the value written last."""
-    return store.latest_per_key(store.read_batches(spark, target), VIEW_KEYS[view])
+    """Current rows of a stored hot view, from the value written last per key."""
+    return as_read(view, store.latest_per_key(store.read_batches(spark, target), VIEW_KEYS[view]))
 
 
 def run_hot_views(messages_fn, root: str) -> dict[str, str]:
@@ -198,7 +198,8 @@ def run_stream_sessions(messages: DataFrame, root: str, checkpoint: str, timeout
             F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
             F.count(F.lit(1)).alias("event_count"),
         ).drop("session_number")
-        summary.write.mode("overwrite").parquet(f"{sessions_path}/batch_id={batch_id}")
+        # A user left without events gets an empty row, which replaces the sessions stored before.
+        users.join(summary, "user_id", "left").write.mode("overwrite").parquet(f"{sessions_path}/batch_id={batch_id}")
 
     _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
 
@@ -207,4 +208,4 @@ def read_stream_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Current sessions: per user, those stored by the last batch that touched the user."""
     stored = spark.read.parquet(f"{root}/sessions")
     last = stored.groupBy("user_id").agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(last, ["user_id", "batch_id"]).drop("batch_id")
+    return stored.join(last, ["user_id", "batch_id"]).where("session_start IS NOT NULL").drop("batch_id")

@@ -1,4 +1,7 @@
-"""Hot-path views. One definition serves static and streaming DataFrames alike."""
+"""Hot-path views. One definition serves static and streaming DataFrames alike.
+
+A stream keeps the counts of ``VIEWS``; ``as_read`` turns them into the rows users see.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +14,11 @@ from clickweave.functions.timeparse import parse_event_time
 BUCKET = "5 minutes"
 AD_TYPES = ("ad_impression", "ad_click", "conversion")
 
-# Key columns of each view: the stored view holds one current row per key.
+# Key columns of each view as stored: it holds one current row per key.
 VIEW_KEYS = {
     "volume": ["bucket_start"],
     "violations": ["bucket_start"],
-    "user_daily": ["user_id", "activity_date"],
+    "user_daily": ["user_id", "activity_date", "session_id"],
     "ad_funnel": ["event_type", "bucket_start"],
 }
 
@@ -40,15 +43,17 @@ def violation_view(events: DataFrame) -> DataFrame:
     return events.groupBy(_bucket()).agg(F.count(F.lit(1)).alias("total"), F.count_if(bad).alias("violations"))
 
 
-def user_daily_view(events: DataFrame, rsd: float = 0.04) -> DataFrame:
-    """Distinct client sessions (HyperLogLog, mergeable state) and events per user and day.
+def user_session_view(events: DataFrame) -> DataFrame:
+    """Events per user, day and client session; rows without a session share a null one."""
+    return events.groupBy(
+        blank_to_null("user_id").alias("user_id"), F.to_date("ts").alias("activity_date"), blank_to_null("session_id").alias("session_id")
+    ).agg(F.count(F.lit(1)).alias("event_count"))
+
 
-    A sketch keeps the streaming state per (user, day) at about a kilobyte at the default
-    4% relative error, where an exact distinct would keep every session id.
-    """
-    return events.groupBy(blank_to_null("user_id").alias("user_id"), F.to_date("ts").alias("activity_date")).agg(
-        F.approx_count_distinct(blank_to_null("session_id"), rsd).alias("session_count"),
-        F.count(F.lit(1)).alias("event_count"),
+def user_days(user_sessions: DataFrame) -> DataFrame:
+    """Distinct client sessions and events per user and day, added up from those per session."""
+    return user_sessions.groupBy("user_id", "activity_date").agg(
+        F.count("session_id").alias("session_count"), F.sum("event_count").alias("event_count")
     )
 
 
@@ -61,6 +66,11 @@ def ad_funnel_view(events: DataFrame) -> DataFrame:
 VIEWS = {
     "volume": volume_view,
     "violations": violation_view,
-    "user_daily": user_daily_view,
+    "user_daily": user_session_view,
     "ad_funnel": ad_funnel_view,
 }
+
+
+def as_read(view: str, rows: DataFrame) -> DataFrame:
+    """The view's rows from its current counts: user days are added up from their sessions."""
+    return user_days(rows) if view == "user_daily" else rows

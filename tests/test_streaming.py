@@ -41,7 +41,7 @@ def test_view_survives_restart(spark, feed, scratch, view):
     assert spark_rows(got, expected.columns) == spark_rows(expected)
 
 
-def test_user_daily_view_within_tolerance(spark, feed, scratch):
+def test_user_daily_view_is_exact(spark, feed, scratch):
     msgs, landing, second_round = feed
     sj.run_view(_stream(spark, landing), "user_daily", f"{scratch}/ud", f"{scratch}/ud-cp")
     second_round()
@@ -56,7 +56,7 @@ def test_user_daily_view_within_tolerance(spark, feed, scratch):
     assert len(rows) == len(got)
     for r in rows:
         n, s = got[(r.user_id, r.activity_date)]
-        assert n == r.n and abs(s - r.s) <= max(1, 0.05 * r.s)
+        assert (n, s) == (r.n, r.s)
 
 
 def test_ingest_exactly_once_across_restart(spark, feed, scratch):
@@ -147,6 +147,13 @@ def test_stream_sessions_follow_a_copy_that_moves_between_users(spark, scratch):
     got = {(r.user_id, r.event_count) for r in sj.read_stream_sessions(spark, root).collect()}
     assert got == {("user_a", 1), ("user_b", 2)}
 
+    # The only event left of user_a moves too.
+    third = [msg(4, 9, "e2", "user_b", "2026-03-01T09:10:00Z")]
+    spark.createDataFrame(third, schema).coalesce(1).write.mode("append").parquet(landing)
+    sj.run_stream_sessions(_stream(spark, landing), root, f"{root}-cp")
+    got = {(r.user_id, r.event_count) for r in sj.read_stream_sessions(spark, root).collect()}
+    assert got == {("user_b", 3)}
+
 
 def test_stateful_views_keep_state_in_rocksdb(spark, feed, scratch):
     _, landing, _ = feed
