@@ -19,6 +19,7 @@ _WORD = re.compile(r"( [A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 #: Byte-level vocabularies write visible Latin-1 bytes as themselves, and the others from code point 256 on.
 _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SIGNS = dict(zip(_HIDDEN, range(256, 256 + len(_HIDDEN))))
+_SPACE_SIGN = chr(_BYTE_SIGNS[0x20])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -67,9 +68,13 @@ class ByteLevelEncoder:
         tokenizer.encode_special_tokens = True
         self.encode = lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
         model = tokenizer.model
-        self.pretoken = lru_cache(REMEMBERED)(
-            lambda part: array("I", [x.id for x in model.tokenize(part.encode().decode("latin-1").translate(_BYTE_SIGNS))])
-        )
+
+        def pretoken(part: str) -> array:
+            # Visible ASCII stands for itself, so only the leading space of an ASCII word needs its sign.
+            signs = part.replace(" ", _SPACE_SIGN) if part.isascii() else part.encode().decode("latin-1").translate(_BYTE_SIGNS)
+            return array("I", [x.id for x in model.tokenize(signs)])
+
+        self.pretoken = lru_cache(REMEMBERED)(pretoken)
         self.words = Remembered(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> Iterator[Sequence[int]]:
