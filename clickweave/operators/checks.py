@@ -192,12 +192,12 @@ def check_fact_rules(fs: DataFrame, fce: DataFrame, faa: DataFrame, aware: DataF
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str,
             skip_null: bool = False) -> DataFrame:
     """Child rows whose key names no parent row; a null key is an orphan unless skipped."""
-    rows = child.select(F.col(child_key).alias("__k"))
+    rows = child.groupBy(F.col(child_key).alias("__k")).agg(_n().alias("__n"))
     if skip_null:
         rows = rows.filter(F.col("__k").isNotNull())
     keys = parent.select(F.col(parent_key).alias("__k"))
     missing = rows.join(keys, rows["__k"] == keys["__k"], "left_anti")
-    return missing.agg(_n().alias("orphans")).select(F.lit(name).alias("check_name"), "orphans")
+    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("orphans")).select(F.lit(name).alias("check_name"), "orphans")
 
 
 def check_orphans(fce, fs, faa, typed, content, users, dates, campaigns) -> DataFrame:
@@ -218,21 +218,22 @@ def check_orphans(fce, fs, faa, typed, content, users, dates, campaigns) -> Data
 
 
 def check_chain_campaigns(faa: DataFrame, typed: DataFrame) -> DataFrame:
-    """Chains whose click or conversion names another campaign than the impression."""
-    clk = typed.filter(F.col("event_type") == "ad_click").select(
-        F.col("event_id").alias("__c"), F.col("campaign_id").alias("click_campaign")
+    """Chains whose click or conversion names another campaign than the impression.
+
+    Only the events a chain has are looked up: most chains have no click, and their null
+    keys would meet in one task.
+    """
+    chain = ["impression_event_id", "click_event_id", "conversion_event_id"]
+    later = faa.filter(F.col("click_event_id").isNotNull()).select(
+        *chain, "campaign_id", F.explode(F.array_compact(F.array("click_event_id", "conversion_event_id"))).alias("__event")
     )
-    cnv = typed.filter(F.col("event_type") == "conversion").select(
-        F.col("event_id").alias("__v"), F.col("campaign_id").alias("conversion_campaign")
+    named = typed.filter(F.col("event_type").isin("ad_click", "conversion") & F.col("campaign_id").isNotNull()).select(
+        F.col("event_id").alias("__event"), F.col("campaign_id").alias("__campaign")
+    )
+    differing = later.join(named, "__event").filter(~F.col("__campaign").eqNullSafe(F.col("campaign_id")))
+    return attach_totals(
+        faa.agg(_n().alias("chains")), differing.select(chain).distinct().agg(_n().alias("mismatched"))
     )
-    j = faa.join(clk, faa.click_event_id == clk.__c, "left").join(cnv, F.col("conversion_event_id") == cnv.__v, "left")
-    imp = F.col("campaign_id")
-
-    def differs(other: str) -> Column:
-        return F.col(other).isNotNull() & ~F.col(other).eqNullSafe(imp)
-
-    return j.agg(_n().alias("chains"), F.count_if(differs("click_campaign") | differs("conversion_campaign")).alias(
-        "mismatched"))
 
 
 def check_view_totals(dau: DataFrame, fs: DataFrame) -> DataFrame:
