@@ -29,6 +29,24 @@ def test_unique_lines_align_over_inserted_ones():
     assert linedup.patience_diff([1, 2, 9, 9, 3, 4], [7, 1, 2, 8, 3, 4]) == [(0, 1), (1, 2), (4, 4), (5, 5)]
 
 
+def in_shared_run(later, earlier, words, least):
+    """Lines in any run of enough words that the earlier document holds too, by trying all."""
+    n, out = len(later), set()
+    for i in range(n):
+        for k in range(i + 1, n + 1):
+            if sum(words[i:k]) >= least and any(earlier[j : j + k - i] == later[i:k] for j in range(len(earlier))):
+                out |= set(range(i, k))
+    return out
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.integers(0, 4), max_size=12), st.lists(st.integers(0, 4), max_size=12))
+def test_blocks_cover_every_shared_run(later, earlier):
+    words = [(0, 3, 4, 6, 11)[x] for x in later]
+    found = linedup.common_blocks(later, earlier, words, 10)
+    assert {x for i, k in found for x in range(i, k + 1)} == in_shared_run(later, earlier, words, 10)
+
+
 def removed(spark, rows):
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA)
     return [(r.doc_id, r.text, r.n_removed) for r in linedup.remove_shared_lines(docs).collect()]
@@ -55,6 +73,20 @@ def test_a_line_in_every_document_goes_from_all_but_the_first(spark):
     assert [n for _, _, n in sorted(removed(spark, rows))] == [0] + [1] * 59
 
 
+def test_a_copy_of_any_earlier_document_goes(spark):
+    rng = random.Random(12)
+    a, b = prose(rng, 11), prose(rng, 11)
+    rows = [(1, f"{b}\n{a}"), (2, f"{a}\n{b}"), (3, f"{a}\n{b}")]
+    assert [n for _, _, n in sorted(removed(spark, rows))] == [0, 2, 2]
+
+
+def test_short_lines_first_held_apart_go_as_a_block(spark):
+    rng = random.Random(15)
+    a, b = prose(rng, 6), prose(rng, 6)
+    rows = [(1, f"{a}\n{prose(rng, 12)}"), (2, f"{b}\n{prose(rng, 12)}"), (3, f"{a}\n{b}"), (4, f"{prose(rng, 12)}\n{a}\n{b}")]
+    assert [n for _, _, n in sorted(removed(spark, rows))] == [0, 0, 0, 2]
+
+
 def test_odd_rows(spark):
     text = prose(random.Random(11), 40)
     rows = [(None, text), (5, text), (5, text), (6, None), (7, ""), (8, "\n\n")]
