@@ -1,4 +1,4 @@
-"""Quality counts against plain Python, and texts that fall outside their language's band."""
+"""Quality counts against plain Python, and texts that fall outside their script's band."""
 
 import random
 import re
@@ -53,6 +53,35 @@ def test_noise_leaves_the_band_and_prose_stays(spark, vocabularies):
     assert len(ids) >= 0.97 * len(good)
 
 
+def test_noise_goes_from_a_table_of_any_size(spark, vocabularies):
+    rng = random.Random(16)
+    # Made-up noise: characters without order, words with signs behind them, and characters that are spelled in bytes.
+    noise = [
+        " ".join("".join(rng.choices("qxzjkvwy0123456789^~@", k=9)) for _ in range(120)),
+        " ".join(w + rng.choice("%&$*") * 3 + rng.choice("#^~") * 2 for w in prose(rng, 120).split()),
+        " ".join("".join(chr(rng.randrange(0x1200, 0x1240)) for _ in range(5)) for _ in range(60)),
+    ]
+    docs = spark.createDataFrame([(1, prose(rng, 120), "rare", "x"), *[(i, t, "rare", "x") for i, t in enumerate(noise, 2)]], SCHEMA)
+    for rows in (docs, *[docs.where(f"doc_id = {i}") for i in (1, 2)]):
+        found = {r.doc_id: r.kept for r in quality.rate_documents(rows, f"{vocabularies}/{quality.VOCABULARY}").collect()}
+        assert found == {i: i == 1 for i in found} and found
+
+
+@pytest.mark.parametrize("text", [
+    "All human beings are born free and equal in dignity and rights.",
+    "Bütün insanlar hür, haysiyet ve haklar bakımından eşit doğarlar. Akıl ve vicdana sahiptirler ve birbirlerine karşı kardeşlik zihniyeti ile hareket etmelidirler.",
+    "Tất cả mọi người sinh ra đều được tự do và bình đẳng về nhân phẩm và quyền.",
+    "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+    "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι και ίσοι στην αξιοπρέπεια και τα δικαιώματα.",
+    "يولد جميع الناس أحرارا متساوين في الكرامة والحقوق. وقد وهبوا عقلا وضميرا",
+    "सभी मनुष्यों को गौरव और अधिकारों के मामले में जन्मजात स्वतन्त्रता और समानता प्राप्त है।",
+    "모든 인간은 태어날 때부터 자유로우며 그 존엄과 권리에 있어 동등하다. 인간은 천부적으로 이성과 양심을 부여받았으며",
+])
+def test_prose_of_many_languages_stays(spark, vocabularies, text):
+    [row] = quality.rate_documents(spark.createDataFrame([(1, text, None, "x")], SCHEMA), f"{vocabularies}/{quality.VOCABULARY}").collect()
+    assert row.kept
+
+
 def test_scripts_without_a_language():
     assert [quality.script(x) for x in ("plain words", "обычные слова", "普通的字", "123", "")] == ["latin", "cyrillic", "han", "latin", "latin"]
 
