@@ -4,7 +4,8 @@ Similarity search can't see a short item in a long document, because the documen
 shingles drown it. Containment search turns this round: the item's ``SAMPLES`` least shingle
 hashes are a uniform sample of it, and a document that holds most of the item holds most of
 them. Items are partitioned by size, and a document looks up only hashes up to the largest
-sampled one among items small enough to fit into it.
+sampled one among items small enough to fit into it. Items shorter than a shingle are looked
+up whole.
 """
 
 from __future__ import annotations
@@ -19,20 +20,34 @@ WORDS = 5
 SAMPLES = 8
 
 
+def _lower_words(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
+
+
 def shingle_hashes(text: Column, words: int = WORDS) -> Column:
     """One hash per run of ``words`` lower-case words; empty for shorter texts."""
-    split = F.array_remove(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), "")
     runs = lambda w: F.when(
         F.size(w) >= words, F.transform(F.sequence(F.lit(1), F.size(w) - (words - 1)), lambda i: F.xxhash64(F.slice(w, i, words)))
     ).otherwise(F.array().cast("array<bigint>"))
     # A one-element transform names the split words, which would else be computed for every run.
-    return F.element_at(F.transform(F.array(split), runs), 1)
+    return F.element_at(F.transform(F.array(_lower_words(text)), runs), 1)
 
 
 def _size_class(n: Column) -> Column:
     return F.floor(F.log2(n.cast("double"))).cast("int")
 
 
+def _short_items_held(docs: DataFrame, items: DataFrame, words: int) -> DataFrame | None:
+    """Every (document, item) where the document holds an item of fewer than ``words`` words; none without such items."""
+    split = items.select("item_id", _lower_words(F.col("text")).alias("words")).where(F.size("words").between(1, words - 1))
+    short = stored(split.select("item_id", F.size("words").alias("n_words"), F.xxhash64("words").alias("hash")).distinct(), "short-items")
+    lengths = [r["n_words"] for r in short.select("n_words").distinct().orderBy("n_words").collect()]
+    if not lengths:
+        return None
+    held = F.array_distinct(F.concat(*[shingle_hashes(F.col("text"), n) for n in lengths]))
+    return docs.select("doc_id", F.explode(held).alias("hash")).join(short, "hash").select("doc_id", "item_id", F.lit(1).alias("matched"), F.lit(1).alias("n_shingles"))
+
+
 def contained_items(
     docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text",
     item_id_col: str = "item_id", item_text_col: str = "text", words: int = WORDS,
@@ -42,10 +57,12 @@ def contained_items(
     Returns ``doc_id, item_id, matched, n_shingles``: the shingles found, and those the item has.
     Candidates come from sampled hashes and are verified on the full shingle sets.
 
-    - Items with fewer than ``words`` words, or none, are too short to tell and match nothing.
+    - An item with fewer than ``words`` words is one shingle of its own length. One without words matches nothing.
     - Rows that repeat an id, of a document or an item, yield one row with the best match.
     - Rows without an id match nothing.
     """
+    docs = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
+    short = _short_items_held(docs, texts(items, item_id_col, item_text_col).where("doc_id IS NOT NULL").withColumnRenamed("doc_id", "item_id"), words)
     hashes = F.array_sort(F.array_distinct(shingle_hashes(items[item_text_col].cast("string"), words)))
     items = stored(
         items.select(items[item_id_col].cast("long").alias("item_id"), hashes.alias("hashes"))
@@ -55,7 +72,6 @@ def contained_items(
     samples = items.select("item_id", "size_class", F.explode(F.slice("hashes", 1, SAMPLES)).alias("hash"))
     # One row per power of two: at most 31.
     largest = samples.groupBy("size_class").agg(F.max("hash").alias("largest")).orderBy("size_class").collect()
-    docs = texts(docs, id_col, text_col).where("doc_id IS NOT NULL")
 
     bound = F.lit(None).cast("long")
     top = None
@@ -71,7 +87,8 @@ def contained_items(
     pairs = pairs.select("doc_id", shingle_hashes(F.col("text"), words).alias("held"), "item_ids")
     pairs = pairs.select("doc_id", "held", F.explode("item_ids").alias("item_id")).join(items, "item_id")
     matched = pairs.select("doc_id", "item_id", F.size(F.array_intersect("hashes", "held")).alias("matched"), F.size("hashes").alias("n_shingles"))
-    return matched.where(F.col("matched") * 100 >= F.col("n_shingles") * percent).groupBy("doc_id", "item_id").agg(
+    matched = matched.where(F.col("matched") * 100 >= F.col("n_shingles") * percent)
+    return (matched if short is None else matched.union(short)).groupBy("doc_id", "item_id").agg(
         F.max("matched").alias("matched"), F.max("n_shingles").alias("n_shingles")
     )
 

@@ -9,27 +9,32 @@ from clickweave.llm import decontaminate
 DOCS, ITEMS = "doc_id long, text string, item_id string, hash int", "item_id long, text string, doc_id string"
 
 
-def shingles(text):
+def shingles(text, size=5):
     words = WORD.findall((text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def item_size(text):
+    return max(1, min(5, len(WORD.findall(text or ""))))
 
 
 def test_found_items_equal_exact_containment(spark):
     rng = random.Random(18)
-    items = [(i, prose(rng, rng.choice([5, 8, 15, 40, 120]))) for i in range(40)] + [(90, None), (91, ""), (92, "too short here")]
+    items = [(i, prose(rng, rng.choice([5, 8, 15, 40, 120]))) for i in range(40)] + [(90, None), (91, ""), (92, "too short here"), (93, "Single"), (94, "ba de"), (95, "not in any text")]
     docs = []
     for i in range(80):
         text = items[i % 40][1]
         body = [prose(rng, rng.randrange(400)), changed(rng, text, rng.randrange(3)) if i % 4 else text.upper(), prose(rng, rng.randrange(400))]
         docs.append((i, "\n".join(body) if i % 5 else prose(rng, 300)))
-    docs += [(200, None), (201, ""), (202, items[0][1]), (203, " ".join(t for _, t in items if t))]
+    docs += [(200, None), (201, ""), (202, items[0][1]), (203, " ".join(t for i, t in items if t and i != 95)), (204, "single"), (205, "here TOO\nshort  here"), (206, "too short")]
     found = decontaminate.contained_items(
         spark.createDataFrame([(i, t, "x", 1) for i, t in docs], DOCS), spark.createDataFrame([(i, t, "x") for i, t in items], ITEMS)
     )
     expected = {
-        (d, i, len(shingles(t) & shingles(x)), len(shingles(x)))
-        for d, t in docs for i, x in items if shingles(x) and 100 * len(shingles(t) & shingles(x)) >= 80 * len(shingles(x))
+        (d, i, len(shingles(t, n) & shingles(x, n)), len(shingles(x, n)))
+        for d, t in docs for i, x in items for n in [item_size(x)] if shingles(x, n) and 100 * len(shingles(t, n) & shingles(x, n)) >= 80 * len(shingles(x, n))
     }
+    assert {(203, 92, 1, 1), (204, 93, 1, 1), (205, 92, 1, 1)} <= expected
     assert len(expected) > 50
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
