@@ -7,10 +7,10 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches
+from clickweave.llm.tables import small_batches, stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads below this size are stored every time.
@@ -94,7 +94,8 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     The payload is the page in UTF-8 (null: empty), framed for chunked transfer and cut into
     continuation records. Of pages with equal payloads of at least ``LEAST_REVISIT_BYTES``, that
     with the least id is stored and the others are revisit records that refer to it. Record ids
-    hold the page id and a hash of the row; a page without an id is always stored.
+    hold the page id and a hash of the row, and a number where equal rows repeat; a page without
+    an id is always stored.
 
     Spark's text writer puts a record per row with the blank lines that WARC asks for between
     them, so files reach any storage that Spark does, with its protection against lost tasks.
@@ -105,6 +106,10 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     record_id = F.concat(F.lit("urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), F.hex(F.xxhash64(pages[url_col], payload)))
     rows = pages.select(key.alias("page_id"), pages[url_col].cast("string").alias("url"), payload.alias("payload"),
                         F.sha2(payload, 256).alias("digest"), record_id.alias("record_id"))
+    repeated = stored(rows.groupBy("record_id").count().where("count > 1"), "repeated-pages")
+    if not repeated.isEmpty():
+        number = F.row_number().over(Window.partitionBy("record_id").orderBy("digest"))
+        rows = rows.withColumn("number", number).withColumn("record_id", F.concat("record_id", F.when(F.col("number") > 1, F.concat(F.lit("-"), "number")).otherwise(""))).drop("number")
     first = (
         rows.where((F.octet_length("payload") >= LEAST_REVISIT_BYTES) & F.col("page_id").isNotNull())
         .groupBy("digest").agg(F.min(F.struct("page_id", "record_id")).alias("first"), F.max("page_id").alias("last"))

@@ -35,6 +35,17 @@ def test_pages_come_back_from_the_archive(spark, scratch):
     assert not found
 
 
+def test_equal_rows_come_back_each(spark, scratch):
+    long, short = prose(random.Random(8), 9000), "short"
+    rows = [(1, "u", long), (1, "u", long), (1, "u", long), (2, "u", short), (2, "u", short), (3, "u", long), (3, "u", long), (None, None, long), (None, None, long)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    found = [(r.page_id, r.payload_bytes, r.refers_to) for r in queries.archived_pages(spark, scratch).collect()]
+    assert sorted(found, key=str) == sorted([(i, len(t), 1 if i == 3 else None) for i, _, t in rows], key=str)
+    warc.write_pages(spark.read.parquet(f"{scratch}/pages.parquet"), f"{scratch}/archive")
+    ids = [r.record_id for r in warc.read_responses(spark, f"{scratch}/archive").collect()]
+    assert len(set(ids)) == len(rows)
+
+
 def test_empty_table(spark, scratch):
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert queries.archived_pages(spark, scratch).collect() == []
