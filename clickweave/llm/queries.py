@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.llm import decontaminate, linedup, mixing, neardup, quality, repeats, sharding, tokencount, tokenfile, warc
+from clickweave.llm import (
+    decontaminate, linedup, mixing, neardup, quality, repeats, resample, sharding, simhash, tokencount, tokenfile, warc,
+)
 from clickweave.llm.tables import small_batches, stored
 from clickweave.llm.tokens import tokenizer_path
 from clickweave.runtime import run_dir
@@ -89,3 +91,13 @@ def edited_token_counts(docs: DataFrame) -> DataFrame:
     counted = docs.select("doc_id", "text", "edits", tokencount.count_tokens(docs["text"], vocabulary).alias("tree"))
     done = counted.select("doc_id", F.element_at("tree.tokens", 2).cast("long").alias("n_tokens_before"), tokencount.recount(F.col("text"), F.col("tree"), F.col("edits"), vocabulary).alias("new"))
     return done.select("doc_id", "n_tokens_before", "new.n_tokens", "new.encoded_chars", F.length("new.text").alias("n_chars"), F.crc32(F.col("new.text").cast("binary")).alias("text_crc32"))
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in at most three bits."""
+    return simhash.similar_documents(read_source(spark, data_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw 5% of the documents by their likeness to the benchmark's texts, and rank them."""
+    return resample.resample(read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))

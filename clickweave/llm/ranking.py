@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickweave.llm.tables import stored
+
 
 def numbered(rows: DataFrame, group: str, bucket: Column, order: list[str | Column], name: str) -> DataFrame:
     """Add ``name``: the rows of each ``group`` from 0, without gaps, by bucket and then ``order``.
@@ -24,3 +26,11 @@ def numbered(rows: DataFrame, group: str, bucket: Column, order: list[str | Colu
         .withColumn(name, F.col("_start") + F.col("_row") - 1)
         .drop("_bucket", "_row", "_start")
     )
+
+
+def in_ranges(rows: DataFrame, order: list[str | Column], name: str) -> DataFrame:
+    """Store ``rows`` cut into balanced ranges of ``order``, and add ``name``: each row's range, counted upwards.
+
+    Ranges serve :func:`numbered` as buckets where the values of the order give none.
+    """
+    return stored(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()), "ranges")
