@@ -80,7 +80,8 @@ def _shared(variants: DataFrame) -> DataFrame:
     """
     sizes = variants.groupBy("bucket").agg(F.count("*").alias("members"), F.max("zero").alias("zeros"), F.max("one").alias("ones"))
     sizes = sizes.where("members > 1 AND coalesce(zeros AND ones, true)").select("bucket", "members")
-    return variants.drop("zero", "one").join(sizes, "bucket")
+    # Buckets grow with the documents, so they are never broadcast.
+    return variants.drop("zero", "one").join(sizes.hint("merge"), "bucket")
 
 
 def _forest(buckets: np.ndarray, prints: np.ndarray) -> np.ndarray:
@@ -124,7 +125,9 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_fingerprints(prints: DataFrame) -> DataFrame:
     """Links ``a, b`` that connect all of the distinct ``fingerprint`` values within ``MOST_BITS`` bits of each other."""
-    rows = prints.select("fingerprint", F.lit(0).cast("long").alias("bucket"), F.col("fingerprint").alias("rest"))
+    # Few bytes hold many fingerprints, each of which becomes 64 rows: spread them over all tasks first.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = prints.repartition(tasks, "fingerprint").select("fingerprint", F.lit(0).cast("long").alias("bucket"), F.col("fingerprint").alias("rest"))
     links = None
     for width in WIDTHS:
         found = stored(_shared(_variants(rows, width)), "fingerprint-buckets")
