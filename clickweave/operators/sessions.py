@@ -23,7 +23,7 @@ def _gap(prev: Accessor, cur: Accessor) -> Column:
     return epoch_seconds(cur(TS)) - epoch_seconds(prev(TS))
 
 
-def _is_content(c: Column) -> Column:
+def is_content(c: Column) -> Column:
     return F.coalesce(c.isin(*CONTENT_EVENTS), F.lit(False))
 
 
@@ -36,7 +36,7 @@ def _flat_flag(timeout: int):
 
 def _aware_flag(timeout: int, content_timeout: int):
     def flag(prev: Accessor, cur: Accessor) -> Column:
-        cont = prev(TS).isNotNull() & _is_content(cur(TYPE)) & _is_content(prev(TYPE))
+        cont = prev(TS).isNotNull() & is_content(cur(TYPE)) & is_content(prev(TYPE))
         limit = F.when(cont, content_timeout).otherwise(timeout)
         return F.when(prev(TS).isNull() | (_gap(prev, cur) > limit), 1).otherwise(0)
 
@@ -45,15 +45,16 @@ def _aware_flag(timeout: int, content_timeout: int):
 
 def _streak_flag(gap: int):
     def flag(prev: Accessor, cur: Accessor) -> Column:
-        starts = _is_content(cur(TYPE)) & (
-            prev(TS).isNull() | ~_is_content(prev(TYPE)) | (_gap(prev, cur) > gap)
+        starts = is_content(cur(TYPE)) & (
+            prev(TS).isNull() | ~is_content(prev(TYPE)) | (_gap(prev, cur) > gap)
         )
         return F.when(starts, 1).otherwise(0)
 
     return flag
 
 
-def _session_id(number: str, infix: str = "_") -> Column:
+def session_id(number: str, infix: str = "_") -> Column:
+    """The id of a user's session by its number; ``infix`` tells the kinds of sessions apart."""
     return F.md5(F.concat(F.col(USER), F.lit(infix), F.col(number).cast("string")))
 
 
@@ -69,7 +70,7 @@ def sessionize_flat(events: DataFrame, timeout: int = 1800, bucket_seconds: int
     return (
         scanned.withColumn("gap_seconds", epoch_seconds(TS) - epoch_seconds("prev_ts"))
         .withColumnRenamed("is_new_session_number", "session_number")
-        .withColumn("computed_session_id", _session_id("session_number"))
+        .withColumn("computed_session_id", session_id("session_number"))
         .drop("prev_ts", "prev_event_id")
     )
 
@@ -97,25 +98,30 @@ def sessionize_aware(
         ("is_new_session_aware",),
         bucket_seconds,
     )
-    cont = F.col("prev_ts").isNotNull() & _is_content(F.col(TYPE)) & _is_content(F.col(f"prev_{TYPE}"))
+    cont = F.col("prev_ts").isNotNull() & is_content(F.col(TYPE)) & is_content(F.col(f"prev_{TYPE}"))
     return (
         scanned.withColumn("gap_seconds", epoch_seconds(TS) - epoch_seconds("prev_ts"))
         .withColumn("is_content_continuation", cont)
         .withColumn("effective_timeout", F.when(cont, F.lit(content_timeout)).otherwise(F.lit(timeout)).cast("int"))
         .withColumnRenamed("is_new_session_aware_number", "session_number_aware")
-        .withColumn("computed_session_id_aware", _session_id("session_number_aware", "_aware_"))
+        .withColumn("computed_session_id_aware", session_id("session_number_aware", "_aware_"))
         .drop("prev_ts", "prev_event_id", f"prev_{TYPE}")
     )
 
 
-def session_summary(sessionized: DataFrame, id_col: str, number_col: str) -> DataFrame:
-    """One row per session: bounds, size, event-type variety, number and duration."""
+def session_summary(sessionized: DataFrame, id_col: str, number_col: str, extra: dict[str, Column] | None = None) -> DataFrame:
+    """One row per session: bounds, size, event-type variety, number and duration.
+
+    ``extra`` names further aggregates over a session's events.
+    """
+    extra = extra or {}
     return sessionized.groupBy(USER, number_col).agg(
         F.any_value(id_col).alias(id_col),
         F.min(TS).alias("session_start"),
         F.max(TS).alias("session_end"),
         F.count(F.lit(1)).alias("event_count"),
         F.countDistinct(TYPE).alias("distinct_event_types"),
+        *[c.alias(name) for name, c in extra.items()],
     ).select(
         id_col,
         USER,
@@ -125,10 +131,10 @@ def session_summary(sessionized: DataFrame, id_col: str, number_col: str) -> Dat
         "distinct_event_types",
         F.col(number_col).alias("session_number"),
         (epoch_seconds("session_end") - epoch_seconds("session_start")).alias("duration_seconds"),
+        *extra,
     )
 
 
-
 def _type_bit(col: str) -> Column:
     """A one-bit mask per known event type, so type variety merges with ``bit_or``."""
     idx = F.array_position(F.array(*[F.lit(t) for t in EVENT_TYPES]), F.col(col)).cast("int")
@@ -213,7 +219,7 @@ def viewing_streaks(events: DataFrame, gap: int = 900, bucket_seconds: int = DEF
     scanned = ordered_scan(
         events, USER, TS, ID, [TS, TYPE], {"streak_start": _streak_flag(gap)}, ("streak_start",), bucket_seconds
     )
-    content = scanned.filter(_is_content(F.col(TYPE)))
+    content = scanned.filter(is_content(F.col(TYPE)))
     played = F.count_if(F.col(TYPE) == "content_play")
     summary = content.groupBy(USER, F.col("streak_start_number").alias("viewing_streak_number")).agg(
         F.min(TS).alias("streak_start"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import cleaning
-from clickweave.plans import incremental, warehouse
+from clickweave.plans import incremental, refresh, warehouse
 from clickweave.plans.layers import ColdPath
 from clickweave.runtime import run_dir, use_utc
 from clickweave.sources.messages import decode_messages
@@ -157,6 +157,15 @@ def incremental_dedup_merge(spark: SparkSession, data_dir: str, cutoff: str = "2
     return spark.read.parquet(path).select(*cols)
 
 
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-09T00:00:00Z") -> DataFrame:
+    """All event tables built from the rows before the cutoff, then brought up to date with the rest; changes per table."""
+    bronze = read_source(use_utc(spark), data_dir, "bronze_events")
+    early = F.col("ingested_at") < F.to_timestamp(F.lit(cutoff))
+    tables = refresh.StoredTables(spark, run_dir(spark, "incremental-refresh"))
+    tables.build(bronze.where(early))
+    return tables.apply(bronze.where(~early))
+
+
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the star schema and reload every table from its staging result."""
     cp = ColdPath(spark, data_dir, store_aware=True)
