@@ -488,7 +488,11 @@ def lifecycle_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reconciliation checks as PASS/FAIL lines, run over layers stored once."""
-    cp = StoredColdPath(spark, data_dir, run_dir(spark, "reconciliation"))
+    return reconcile(StoredColdPath(spark, data_dir, run_dir(spark, "reconciliation")))
+
+
+def reconcile(cp: ColdPath) -> DataFrame:
+    """All reconciliation checks over the layers of one cold path."""
     c = F.col
     fs, fce, faa = cp.fact_sessions, cp.fact_engagement, cp.fact_attribution
     parts = [

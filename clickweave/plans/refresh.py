@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.timeparse import epoch_seconds
 from clickweave.operators import cleaning, model, sessions
-from clickweave.runtime import run_dir, use_utc
+from clickweave.functions.text import is_blank
+from clickweave.runtime import use_utc
 from clickweave.schemas import ENVELOPE_FIELDS
-from clickweave.sources.tables import write_table
+from clickweave.sources.scratch import Scratch
 
 EVENT_COLUMNS = [*ENVELOPE_FIELDS, "ts", "ingested_at"]
 #: No session or streak goes on after a longer silence.
@@ -77,13 +78,18 @@ def _last_type() -> dict[str, Column]:
     return {"last_type": F.max_by("event_type", F.struct("ts", "event_id"))}
 
 
-def _ad_links(typed: DataFrame) -> DataFrame:
+def ad_links(typed: DataFrame) -> DataFrame:
     """Ad events under their own id and under that of the event they follow, so both ends find them."""
     parent = F.coalesce("impression_event_id", "click_event_id")
     own = F.when(F.col("event_type") != "conversion", F.col("event_id"))
     return typed.withColumn("key", F.explode(F.array_distinct(F.array_compact(F.array(own, parent)))))
 
 
+def rows_of(changed: DataFrame, side: str) -> DataFrame:
+    """The events on one side, ``old`` or ``new``, of a table of changes."""
+    return changed.where(F.col(side).isNotNull()).select(f"{side}.*")
+
+
 def _dates(aware_sessions: DataFrame) -> DataFrame:
     return model.dim_date(aware_sessions.select(F.explode(F.array("session_start", "session_end")).alias("ts")))
 
@@ -98,8 +104,8 @@ class StoredTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root
-        self.scratch = run_dir(spark, "refresh")
-        self._kept = 0
+        self.scratch = Scratch(spark, "refresh")
+        self.keep = self.scratch.keep
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -108,9 +114,9 @@ class StoredTables:
         """A stored table with its partition column."""
         return self.spark.read.parquet(self.path(name))
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        self._kept += 1
-        return write_table(df, f"{self.scratch}/{self._kept}-{name}")
+    def create(self, name: str, df: DataFrame) -> None:
+        """Make a table with the columns of ``df`` and no rows, unless it is there."""
+        df.limit(0).write.mode("ignore").parquet(f"{self.path(name)}/{PART}=0")
 
     def _write(self, df: DataFrame, name: str) -> None:
         """Replace the partitions that ``df`` has rows for; files of a large partition are split."""
@@ -118,8 +124,10 @@ class StoredTables:
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(name))
 
     def build(self, bronze: DataFrame) -> None:
-        """Build all tables from all rows of ``bronze``."""
+        """Build all tables from all rows of ``bronze``, below a new ``root``."""
+
         def save(name: str, df: DataFrame) -> DataFrame:
+            self.create(name, df)
             self._write(df.withColumn(PART, TABLES[name].part()), name)
             return self.read(name).drop(PART)
 
@@ -134,24 +142,27 @@ class StoredTables:
         save("fact_sessions", model.fact_sessions(aware))
         save("fact_content_engagement", model.fact_content_engagement(aware))
         typed = model.typed_ad_events(aware)
-        save("ad_links", _ad_links(typed))
+        save("ad_links", ad_links(typed))
         save("fact_ad_attribution", model.fact_ad_attribution(typed))
 
     # ------------------------------------------------------------ finding what changes
 
-    def _with_keys(self, name: str, keys: DataFrame, key: str) -> DataFrame:
+    def with_keys(self, name: str, keys: DataFrame, key: str) -> DataFrame:
         """The rows of a table by id whose ``key`` is in ``keys(key)``; reads only the partitions these can lie in."""
         parts = [r[0] for r in keys.select(id_day(key)).distinct().collect()]  # one per day
         return self.read(name).where(F.col(PART).isin(parts)).join(keys.select(key).distinct(), key, "left_semi")
 
-    def _changed_events(self, batch: DataFrame) -> DataFrame:
-        """Events that the batch adds or replaces, with the row they replace in ``old``."""
+    def changed_events(self, batch: DataFrame) -> DataFrame:
+        """Events that the batch adds or replaces: ``event_id``, the stored row as ``old`` (null for an added one) and the ``new`` row."""
         valid, _ = cleaning.split_dead_letter(cleaning.validate_events(batch))
-        valid = self._keep(valid.select(EVENT_COLUMNS), "batch")
-        old = self._keep(self._with_keys("events", valid, "event_id").select(EVENT_COLUMNS), "old-copies")
-        best = cleaning.dedup_events(old.unionByName(valid)).select(EVENT_COLUMNS)
-        joined = best.join(old.select("event_id", F.struct(*EVENT_COLUMNS).alias("old")), "event_id", "left")
-        return self._keep(joined.where(~F.struct(*EVENT_COLUMNS).eqNullSafe(F.col("old"))), "changed-events")
+        valid = self.keep(valid.select(EVENT_COLUMNS), "batch")
+        old = self.keep(self.with_keys("events", valid, "event_id").select(EVENT_COLUMNS), "old-copies")
+        return self._replaced(old, cleaning.dedup_events(old.unionByName(valid)))
+
+    def _replaced(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Where two sets of events, one row per id, differ."""
+        sides = [df.select("event_id", F.struct(*EVENT_COLUMNS).alias(name)) for df, name in ((old, "old"), (new, "new"))]
+        return self.keep(sides[0].join(sides[1], "event_id", "full").where("NOT old <=> new"), "changed-events")
 
     def _touched_users(self, changed: DataFrame) -> DataFrame:
         """Per touched user, where to start again (``restart``) and what comes before it.
@@ -160,8 +171,8 @@ class StoredTables:
         ends every session it is the change itself, and the last event before it
         (``last_ts, last_type``) stands for the past.
         """
-        points = changed.select("user_id", "ts").union(changed.where("old IS NOT NULL").select("old.user_id", "old.ts"))
-        points = self._keep(points.groupBy("user_id").agg(F.min("ts").alias("first_change")), "first-changes")
+        points = changed.select(F.explode(F.array_compact(F.array("old", "new"))).alias("event")).select("event.user_id", "event.ts")
+        points = self.keep(points.groupBy("user_id").agg(F.min("ts").alias("first_change")), "first-changes")
         earlier = self.read("aware_sessions").join(points, "user_id").where("session_start < first_change")
         last = earlier.groupBy("user_id").agg(F.max(F.struct("session_start", "session_end", "last_type")).alias("last"))
         silent = (F.col("last.session_end") < F.col("first_change")) & (epoch_seconds("first_change") - epoch_seconds("last.session_end") > LONGEST_GAP)
@@ -170,7 +181,7 @@ class StoredTables:
             F.when(silent | F.col("last").isNull(), F.col("first_change")).otherwise(F.col("last.session_start")).alias("restart"),
             F.when(silent, F.col("last.session_end")).alias("last_ts"), F.when(silent, F.col("last.last_type")).alias("last_type"),
         )
-        users = self._keep(users, "restarts")
+        users = self.keep(users, "restarts")
         for table, start, number in (
             ("flat_sessions", "session_start", "session_number"), ("aware_sessions", "session_start", "session_number"),
             ("viewing_streaks", "streak_start", "viewing_streak_number"),
@@ -180,52 +191,55 @@ class StoredTables:
             users = users.join(before, "user_id", "left").withColumn(table, F.coalesce(table, F.lit(0)))
         # The last event before the restart is scanned too and counts once more.
         streak = F.when((F.col("silent") == 1) & sessions.is_content(F.col("last_type")), 1).otherwise(0)
-        return self._keep(users.withColumns({
+        return self.keep(users.withColumns({
             "flat_sessions": F.col("flat_sessions") - F.col("silent"), "aware_sessions": F.col("aware_sessions") - F.col("silent"),
             "viewing_streaks": F.col("viewing_streaks") - streak,
         }), "touched-users")
 
     # ------------------------------------------------------------ writing differences
 
-    def _splice(self, name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    def splice(self, name: str, old: DataFrame, new: DataFrame) -> DataFrame:
         """Replace ``old`` rows of a table by ``new`` ones; returns the differences, ``net`` 1 for added rows and -1 for removed ones."""
         table = TABLES[name]
         stored = self.read(name)
         columns = [c for c in stored.columns if c != PART]
         sides = new.select(*columns, F.lit(1).alias("net")).unionByName(old.select(*columns, F.lit(-1).alias("net")))
         diff = sides.groupBy(*columns).agg(F.sum("net").alias("net")).where("net != 0").withColumn(PART, table.part())
-        diff = self._keep(diff, name)
+        diff = self.keep(diff, name)
         parts = {r[PART]: r["added"] for r in diff.groupBy(PART).agg(F.max("net").alias("added")).collect()}  # one per day or bucket
         if parts:
             # Added rows count as well: they are there already if this batch failed after this table.
             gone = diff.select(*[F.col(k).alias(f"_{k}") for k in table.key])
             same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.key]
             kept = stored.where(F.col(PART).isin(list(parts))).join(gone, same, "left_anti")
-            # A partition is only replaced by rows, so one that lost its last row is emptied by itself.
-            shrunk = [p for p, added in parts.items() if added < 0]
-            left = {r[0] for r in kept.where(F.col(PART).isin(shrunk)).select(PART).distinct().collect()} if shrunk else set()
-            self._write(kept.unionByName(diff.where("net > 0").select(stored.columns)), name)
-            for part in set(shrunk) - left:
-                stored.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{PART}={part}")
+            self._replace(name, kept, diff.where("net > 0").select(stored.columns), [p for p, added in parts.items() if added < 0])
         return diff
 
-    def _changed_chains(self, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _replace(self, name: str, kept: DataFrame, added: DataFrame | None, shrunk: list[int]) -> None:
+        """Rewrite partitions with the rows ``kept`` of them and those ``added``; ``shrunk`` ones may be left without any."""
+        # Only rows replace a partition, so one that lost its last row is emptied by itself.
+        left = {r[0] for r in kept.where(F.col(PART).isin(shrunk)).select(PART).distinct().collect()} if shrunk else set()
+        self._write(kept if added is None else kept.unionByName(added), name)
+        for part in set(shrunk) - left:
+            kept.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{PART}={part}")
+
+    def changed_chains(self, old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Stored and new attribution rows of every impression that an ad event among ``old`` or ``new`` belongs to.
 
         The links must be up to date.
         """
         ads = old.unionByName(new)
-        clicks = self._with_keys("ad_links", ads.where("click_event_id IS NOT NULL").select(F.col("click_event_id").alias("key")), "key")
+        clicks = self.with_keys("ad_links", ads.where("click_event_id IS NOT NULL").select(F.col("click_event_id").alias("key")), "key")
         impressions = ads.where("event_type = 'ad_impression'").select(F.col("event_id").alias("key")).union(
             ads.unionByName(clicks.select(ads.columns)).where("impression_event_id IS NOT NULL").select("impression_event_id")
         )
-        impressions = self._keep(impressions.distinct(), "changed-impressions")
-        linked = self._keep(self._with_keys("ad_links", impressions, "key").where("event_type != 'conversion'"), "impressions-and-clicks")
+        impressions = self.keep(impressions.distinct(), "changed-impressions")
+        linked = self.keep(self.with_keys("ad_links", impressions, "key").where("event_type != 'conversion'"), "impressions-and-clicks")
         # A click also lies under its own id; here it is wanted under that of its impression.
         linked = linked.where("event_type = 'ad_impression' OR key = impression_event_id").select(ads.columns).distinct()
-        followed = self._with_keys("ad_links", linked.where("event_type = 'ad_click'").select(F.col("event_id").alias("key")), "key")
+        followed = self.with_keys("ad_links", linked.where("event_type = 'ad_click'").select(F.col("event_id").alias("key")), "key")
         chains = model.fact_ad_attribution(linked.unionByName(followed.where("event_type = 'conversion'").select(ads.columns)))
-        stored = self._with_keys("fact_ad_attribution", impressions.withColumnRenamed("key", "impression_event_id"), "impression_event_id")
+        stored = self.with_keys("fact_ad_attribution", impressions.withColumnRenamed("key", "impression_event_id"), "impression_event_id")
         return stored, chains
 
     def apply(self, batch: DataFrame) -> DataFrame:
@@ -236,24 +250,18 @@ class StoredTables:
         rows_before, rows_after, rows_added, rows_removed``.
         """
         before = {name: self.read(name).count() for name, t in TABLES.items() if t.job}
-        changed = self._changed_events(batch)
+        changed = self.changed_events(batch)
         diffs = self._redo(changed) if not changed.isEmpty() else {}
-        report = None
-        for name, table in TABLES.items():
-            if not table.job:
-                continue
-            net = F.lit(None).cast("long")
-            rows = self.spark.range(0).select(net.alias("added"), net.alias("removed"))
+        report = []
+        for name, rows in before.items():
+            added = removed = 0
             if name in diffs:
-                seen = [c for c in diffs[name].columns if c not in ("net", PART, *(table.hidden))]
-                rows = diffs[name].groupBy(*seen).agg(F.sum("net").alias("n")).select(F.greatest("n", F.lit(0)).alias("added"), F.greatest(-F.col("n"), F.lit(0)).alias("removed"))
-            total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
-            line = rows.agg(total("added").alias("rows_added"), total("removed").alias("rows_removed")).select(
-                F.lit(table.job).alias("table_name"), F.lit(before[name]).cast("long").alias("rows_before"),
-                (F.lit(before[name]) + F.col("rows_added") - F.col("rows_removed")).cast("long").alias("rows_after"), "rows_added", "rows_removed",
-            )
-            report = line if report is None else report.union(line)
-        return report
+                seen = [c for c in diffs[name].columns if c not in ("net", PART, *TABLES[name].hidden)]
+                net = diffs[name].groupBy(*seen).agg(F.sum("net").alias("net"))
+                added, removed = (x or 0 for x in net.agg(F.sum(F.greatest("net", F.lit(0))), F.sum(F.greatest(-F.col("net"), F.lit(0)))).first())
+            report.append((TABLES[name].job, rows, rows + added - removed, added, removed))
+        self.scratch.clear()
+        return self.spark.createDataFrame(report, "table_name string, rows_before long, rows_after long, rows_added long, rows_removed long")
 
     def _redo(self, changed: DataFrame) -> dict[str, DataFrame]:
         users = self._touched_users(changed)
@@ -263,12 +271,12 @@ class StoredTables:
             rows = self.read(name).where(F.col(PART) >= since).join(users.select("user_id", "restart"), "user_id")
             return rows.where(F.col(start) >= F.col("restart")).drop("restart")
 
-        old = self._keep(stale("aware_events", "ts").drop(PART), "old-timelines")
+        old = self.keep(stale("aware_events", "ts").drop(PART), "old-timelines")
         past = users.where("silent = 1").select(
             *[{"user_id": F.col("user_id"), "event_id": F.lit(""), "event_type": F.col("last_type"), "ts": F.col("last_ts")}.get(c, F.lit(None)).alias(c) for c in EVENT_COLUMNS]
         )
         events = old.select(EVENT_COLUMNS).join(changed.select("event_id"), "event_id", "left_anti")
-        events = self._keep(events.unionByName(changed.select(EVENT_COLUMNS)).unionByName(past), "timelines")
+        events = self.keep(events.unionByName(rows_of(changed, "new")).unionByName(past), "timelines")
 
         def renumbered(rows: DataFrame, number: str, table: str) -> DataFrame:
             return rows.join(users.select("user_id", "restart", "first_change", F.col(table).alias("_before")), "user_id").withColumn(number, F.col(number) + F.col("_before"))
@@ -279,7 +287,7 @@ class StoredTables:
         aware = aware.withColumn("computed_session_id_aware", sessions.session_id("session_number_aware", "_aware_"))
         # Rows before the first change are as they were; the scan doesn't know what came before the first of them.
         same = old.join(users.select("user_id", "first_change"), "user_id").where("ts < first_change").select(old.columns)
-        aware = self._keep(aware.where("ts >= first_change").select(old.columns).unionByName(same), "aware-events")
+        aware = self.keep(aware.where("ts >= first_change").select(old.columns).unionByName(same), "aware-events")
         streaks = renumbered(sessions.viewing_streaks(events), "viewing_streak_number", "viewing_streaks").where("streak_start >= restart")
 
         # A user's first device and version come from the first event, which may lie before the restart.
@@ -287,21 +295,63 @@ class StoredTables:
             "user_id", F.lit("").alias("event_id"), F.to_timestamp(F.lit("0001-01-01")).alias("ts"), "device_type", "app_version", F.col("sessions").alias("session_number_aware")
         )
         dim_users = model.dim_users(aware.select(known.columns).unionByName(known))
-        old_ads, new_ads = (self._keep(model.typed_ad_events(x), "ads") for x in (old, aware))
-        old_links = _ad_links(old_ads)
+        old_ads, new_ads = (self.keep(model.typed_ad_events(x), "ads") for x in (old, aware))
+        old_links = ad_links(old_ads)
 
         diffs = {
-            "flat_sessions": self._splice("flat_sessions", stale("flat_sessions", "session_start"), sessions.session_summary(flat, "computed_session_id", "session_number")),
-            "viewing_streaks": self._splice("viewing_streaks", stale("viewing_streaks", "streak_start"), streaks),
-            "dim_users": self._splice("dim_users", self.read("dim_users").join(users, "user_id", "left_semi"), dim_users),
-            "fact_sessions": self._splice("fact_sessions", stale("fact_sessions", "session_start"), model.fact_sessions(aware)),
-            "fact_content_engagement": self._splice("fact_content_engagement", stale("fact_content_engagement", "play_timestamp"), model.fact_content_engagement(aware)),
-            "ad_links": self._splice("ad_links", old_links, _ad_links(new_ads)),
+            "flat_sessions": self.splice("flat_sessions", stale("flat_sessions", "session_start"), sessions.session_summary(flat, "computed_session_id", "session_number")),
+            "viewing_streaks": self.splice("viewing_streaks", stale("viewing_streaks", "streak_start"), streaks),
+            "dim_users": self.splice("dim_users", self.read("dim_users").join(users, "user_id", "left_semi"), dim_users),
+            "fact_sessions": self.splice("fact_sessions", stale("fact_sessions", "session_start"), model.fact_sessions(aware)),
+            "fact_content_engagement": self.splice("fact_content_engagement", stale("fact_content_engagement", "play_timestamp"), model.fact_content_engagement(aware)),
+            "ad_links": self.splice("ad_links", old_links, ad_links(new_ads)),
         }
-        diffs["fact_ad_attribution"] = self._splice("fact_ad_attribution", *self._changed_chains(old_ads, new_ads))
+        diffs["fact_ad_attribution"] = self.splice("fact_ad_attribution", *self.changed_chains(old_ads, new_ads))
         summary = sessions.session_summary(aware, "computed_session_id_aware", "session_number_aware", _last_type())
-        diffs["aware_sessions"] = self._splice("aware_sessions", stale("aware_sessions", "session_start"), summary)
-        diffs["dim_date"] = self._splice("dim_date", self.read("dim_date"), _dates(self.read("aware_sessions")))
-        diffs["aware_events"] = self._splice("aware_events", old, aware)
-        diffs["events"] = self._splice("events", changed.where("old IS NOT NULL").select("old.*"), changed)
+        diffs["aware_sessions"] = self.splice("aware_sessions", stale("aware_sessions", "session_start"), summary)
+        diffs["dim_date"] = self.splice("dim_date", self.read("dim_date"), _dates(self.read("aware_sessions")))
+        diffs["aware_events"] = self.splice("aware_events", old, aware)
+        diffs["events"] = self.splice("events", rows_of(changed, "old"), rows_of(changed, "new"))
         return diffs
+
+    # ------------------------------------------------------------ erasing users
+
+    def store_bronze(self, bronze: DataFrame) -> None:
+        """Keep the raw rows, each with its validation status, beside the tables built from them."""
+        tagged = cleaning.validate_events(bronze)
+        self.create("bronze", tagged)
+        self._write(tagged.withColumn(PART, F.coalesce(id_day("event_id"), F.lit(0))), "bronze")
+
+    def layer_counts(self) -> dict[str, int]:
+        """Rows per layer, raw rows and both sides of their validation first."""
+        passed = F.count_if(F.col("validation_status") == cleaning.STATUS_PASS)
+        rows, valid = self.read("bronze").agg(F.count(F.lit(1)), passed).first()
+        names = {"events": "deduped"} | {n: n for n in TABLES if n not in ("events", "ad_links")}
+        return {"bronze": rows, "valid": valid, "dead_letter": rows - valid} | {layer: self.read(n).count() for n, layer in names.items()}
+
+    def erase_users(self, user_ids: list[str]) -> None:
+        """Erase all rows of some users from the raw rows and everything derived from them.
+
+        Rows without a user are erased with them if they carry a client session of theirs.
+        Where an erased row had displaced another user's copy of the same event, that copy comes
+        back. Only partitions that held such rows are written anew, and no older version stays.
+        """
+        bronze = self.read("bronze")
+        named = F.col("user_id").isin(user_ids)
+        theirs = bronze.where(named & ~is_blank("session_id")).select(F.col("session_id").alias("_session")).distinct()
+        marked = bronze.join(theirs, bronze["session_id"] == theirs["_session"], "left")
+        marked = marked.withColumn("_erased", F.coalesce(named, F.lit(False)) | (is_blank("user_id") & F.col("_session").isNotNull())).drop("_session")
+        parts = [r[0] for r in marked.where("_erased").select(PART).distinct().collect()]  # one per day
+        if not parts:
+            return
+        rows = self.keep(marked.where(F.col(PART).isin(parts)), "marked")
+        valid = rows.where(F.col("validation_status") == cleaning.STATUS_PASS)
+        ids = self.keep(valid.where("_erased").select("event_id").distinct(), "erased-ids")
+        # All copies of an id lie in one partition, so the marked rows hold every copy that may come back.
+        rest = cleaning.dedup_events(valid.where("NOT _erased").join(ids, "event_id", "left_semi").select(EVENT_COLUMNS))
+        changed = self._replaced(self.with_keys("events", ids, "event_id").select(EVENT_COLUMNS), rest)
+        if not changed.isEmpty():
+            self._redo(changed)
+        # Last, so that an erasure that fails before can be run again.
+        self._replace("bronze", rows.where("NOT _erased").drop("_erased"), None, parts)
+        self.scratch.clear()

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators import cleaning
-from clickweave.plans import incremental, refresh, warehouse
+from clickweave.plans import incremental, named_tables, refresh, release, warehouse
 from clickweave.plans.layers import ColdPath
-from clickweave.runtime import run_dir, use_utc
+from clickweave.runtime import run_dir, shared_dir, use_utc
 from clickweave.sources.messages import decode_messages
-from clickweave.sources.tables import read_source
-from clickweave.streaming import alerts
+from clickweave.sources.tables import read_source, write_table
+from clickweave.streaming import alerts, attribution
 from clickweave.streaming import jobs as sj
 from clickweave.streaming.views import VIEWS, as_read, timed_events
 
@@ -141,6 +141,14 @@ def streaming_flat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.read_stream_sessions(spark, root)
 
 
+def streaming_ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains of impressions, clicks and conversions maintained over the live feed, without a time limit."""
+    use_utc(spark)
+    root = run_dir(spark, "stream-attribution")
+    sj.run_ad_attribution(_stream(spark, data_dir), root, f"{root}/checkpoint")
+    return attribution.read_chains(spark, root)
+
+
 def incremental_dedup_merge(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-09T00:00:00Z") -> DataFrame:
     """Deduplicated events before the cutoff, upserted with the valid rows arriving after it."""
     cp = ColdPath(spark, data_dir)
@@ -166,6 +174,32 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str, cutoff: st
     return tables.apply(bronze.where(~early))
 
 
+def erase_users(spark: SparkSession, data_dir: str, user_ids: tuple[str, ...] = ("user_0000000",)) -> DataFrame:
+    """Erase users from a stored copy of the cold path, raw rows included; rows per layer before and after."""
+    cp = ColdPath(spark, data_dir)
+    root = run_dir(spark, "erasure")
+    tables = refresh.StoredTables(spark, root)
+    tables.store_bronze(cp.bronze)
+    tables.build(cp.bronze)
+    catalogs = {n: write_table(df, f"{root}/{n}").count() for n, df in (("dim_content", cp.content), ("dim_campaign", cp.campaigns))}
+    before = tables.layer_counts()
+    tables.erase_users(list(user_ids))
+    after = tables.layer_counts() | catalogs
+    rows = [(layer, n, after[layer]) for layer, n in (before | catalogs).items()]
+    return spark.createDataFrame(rows, "layer string, rows_before long, rows_after long")
+
+
+def named_layer_tables(spark: SparkSession, data_dir: str, database: str = "clickweave_layers") -> DataFrame:
+    """Every stage of the cold path stored under its lasting name; the tables' columns as a later session finds them."""
+    named_tables.write_layers(spark, data_dir, database, f"{shared_dir(spark)}/clickweave/{database}")
+    return named_tables.describe_layers(spark.newSession(), database)
+
+
+def release_metric_views(spark: SparkSession, data_dir: str, known_faults: tuple[str, ...] = release.KNOWN_FAULTS) -> DataFrame:
+    """Reconcile all layers, then publish the metric views for later sessions unless a check blocks."""
+    return release.release_metric_views(spark, data_dir, known_faults)
+
+
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the star schema and reload every table from its staging result."""
     cp = ColdPath(spark, data_dir, store_aware=True)

@@ -157,9 +157,9 @@ def cold_path_refresh(spark: SparkSession, data_dir: str, root: str, database: s
     return out
 
 
-def publish_metric_views(spark: SparkSession, cp: ColdPath) -> DataFrame:
-    """Register the six metric definitions as views; re-registering replaces them."""
-    definitions = {
+def metric_definitions(cp: ColdPath) -> dict[str, DataFrame]:
+    """The six metrics that SQL users query, by the names of their views."""
+    return {
         "vw_daily_active_users": metrics.daily_active_users(cp.fact_sessions),
         "vw_session_duration_distribution": metrics.session_duration_distribution(cp.fact_sessions),
         "vw_funnel_conversion": metrics.funnel_conversion(cp.fact_sessions),
@@ -167,8 +167,12 @@ def publish_metric_views(spark: SparkSession, cp: ColdPath) -> DataFrame:
         "vw_campaign_attribution": metrics.campaign_attribution(cp.fact_attribution, cp.campaigns),
         "vw_user_engagement_by_archetype": metrics.engagement_by_archetype(cp.fact_sessions, cp.users_scd2()),
     }
+
+
+def publish_metric_views(spark: SparkSession, cp: ColdPath) -> DataFrame:
+    """Register the six metric definitions as views; re-registering replaces them."""
     out = None
-    for name, df in definitions.items():
+    for name, df in metric_definitions(cp).items():
         df.createOrReplaceTempView(name)
         row = spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}")
         out = row if out is None else out.unionByName(row)

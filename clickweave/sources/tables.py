@@ -22,9 +22,12 @@ def write_table(
     name_or_path: str,
     fmt: str = "parquet",
     partition_by: list[str] | None = None,
+    path: str | None = None,
 ) -> DataFrame:
     """Overwrite a table in full, schema included, and return a scan of what was written.
 
+    ``path`` is where a table by name keeps its files; without it the catalog decides.
+
     Re-running gives the same table. Reading back cuts the lineage, so later stages start
     from stored files instead of recomputing the plan that produced them.
     """
@@ -35,6 +38,8 @@ def write_table(
     if "/" in name_or_path:
         writer.save(name_or_path)
         return spark.read.format(fmt).load(name_or_path)
+    if path:
+        writer = writer.option("path", path)
     writer.saveAsTable(name_or_path)
     return spark.table(name_or_path)
 

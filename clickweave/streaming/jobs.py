@@ -15,6 +15,7 @@ from clickweave.operators import cleaning, sessions
 from clickweave.schemas import MESSAGE_SCHEMA
 from clickweave.sources.messages import decode_messages
 from clickweave.streaming import store
+from clickweave.streaming.attribution import AdChains
 from clickweave.streaming.views import VIEW_KEYS, VIEWS, as_read, timed_events
 
 
@@ -132,6 +133,22 @@ def run_hot_views(messages_fn, root: str) -> dict[str, str]:
     return paths
 
 
+# ---------------------------------------------------------------- ad chains
+
+
+def run_ad_attribution(messages: DataFrame, root: str, checkpoint: str) -> None:
+    """Maintain the chains of impressions, clicks and conversions below ``root``.
+
+    A batch that is retried after a failure is applied to what it left behind, with the same result.
+    """
+    AdChains(messages.sparkSession, root).start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        AdChains(batch.sparkSession, root).add(batch)
+
+    _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
+
+
 # ---------------------------------------------------------------- stream dedup and sessions
 
 
