@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import stored, texts
+from clickweave.llm.tables import ROW_KEY, stored, texts, with_row_key
 
 WORDS = 5
 #: An item that is contained to 80% is missed if none of 8 samples is there: 3 times in a million.
 SAMPLES = 8
+#: An item needs so many words for a document that holds it to be dropped.
+EVIDENCE_WORDS = 8
 
 
 def _lower_words(text: Column) -> Column:
@@ -93,7 +95,15 @@ def contained_items(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Only the documents that hold no item; columns and other rows stay as they are."""
-    found = contained_items(docs, items, percent, id_col, text_col).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs[id_col].cast("long") == found["_found"], "left_anti")
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, percent: int = 80, id_col: str = "doc_id", text_col: str = "text", item_text_col: str = "text", least_words: int = EVIDENCE_WORDS
+) -> DataFrame:
+    """Only the documents that hold no item; columns and other rows stay as they are.
+
+    Texts are judged by themselves, also where they share an id or have none. Items of fewer than
+    ``least_words`` words are passed over: common phrases stand in many documents that leak nothing.
+    """
+    keyed = with_row_key(docs, id_col, text_col)
+    telling = items.where(F.size(_lower_words(items[item_text_col].cast("string"))) >= least_words)
+    found = contained_items(keyed, telling, percent, ROW_KEY, text_col, item_text_col=item_text_col).select(F.col("doc_id").alias(ROW_KEY)).distinct()
+    return keyed.join(found, ROW_KEY, "left_anti").select(docs.columns)

@@ -40,6 +40,11 @@ def targets(sources: DataFrame, most: float = MOST_COPIES) -> DataFrame:
     return sources.withColumn("target", F.when(F.col("weight") > 0, F.least(F.col("weight") * level, cap)).otherwise(0.0))
 
 
+def _spread(docs: DataFrame, seed: int, id_col: str, text_col: str) -> Column:
+    """A hash that lines documents up at random. It tells texts apart that share an id or have none."""
+    return F.xxhash64(F.lit(seed), docs[id_col], docs[text_col])
+
+
 def copies_per_document(
     docs: DataFrame, weight: Column | None = None, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source"
 ) -> DataFrame:
@@ -54,10 +59,14 @@ def copies_per_document(
     Returns ``doc_id, source, size, source_size, target, copies``. Reruns agree. Sources
     without words take nothing. A null source is a source. Rows that repeat an id count each.
     """
+    return _copies(docs, weight, seed, id_col, text_col, source_col).drop("_spread")
+
+
+def _copies(docs: DataFrame, weight: Column | None, seed: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
     rows = stored(
         docs.select(
             docs[id_col].cast("long").alias("doc_id"), docs[source_col].cast("string").alias("source"),
-            word_count(docs[text_col].cast("string")).alias("size"), F.xxhash64(F.lit(seed), docs[id_col], docs[text_col]).alias("_spread"),
+            word_count(docs[text_col].cast("string")).alias("size"), _spread(docs, seed, id_col, text_col).alias("_spread"),
         ).withColumn("_source", F.concat(F.when(F.isnull("source"), "1").otherwise("0"), F.coalesce("source", F.lit("")))),
         "sizes",
     )
@@ -88,13 +97,17 @@ def copies_per_document(
     ]
     offsets = lined_up.groupBy("_source").agg(F.array_min(F.array(*misses))["offset"].alias("_offset"))
     return lined_up.join(offsets, "_source").select(
-        "doc_id", "source", "size", "source_size", "target", taken(F.col("_offset")).alias("copies")
+        "doc_id", "source", "size", "source_size", "target", taken(F.col("_offset")).alias("copies"), "_spread"
     )
 
 
 def mix(docs: DataFrame, weight: Column | None = None, seed: int = 0, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as it is taken, with its own columns."""
-    taken = copies_per_document(docs, weight, seed, id_col, text_col, source_col).groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = taken.select(F.col("doc_id").alias("_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("_times")).where("copies > 0")
-    joined = docs.join(taken, docs[id_col].cast("long").eqNullSafe(taken["_id"]))
+    """The mixed corpus: every row of ``docs`` as often as it is taken, with its own columns.
+
+    Texts that share an id, or have none, are taken each by itself. Rows equal in id and text are
+    taken alike, as often as the one taken most.
+    """
+    taken = _copies(docs, weight, seed, id_col, text_col, source_col).groupBy("_spread").agg(F.max("copies").cast("int").alias("copies"))
+    taken = taken.where("copies > 0").select("_spread", F.sequence(F.lit(1), "copies").alias("_times"))
+    joined = docs.join(taken, _spread(docs, seed, id_col, text_col) == taken["_spread"])
     return joined.select(*[docs[c] for c in docs.columns], F.explode("_times").alias("_time")).drop("_time")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clickweave.llm.components import components
-from clickweave.llm.tables import small_batches, stored, texts
+from clickweave.llm.tables import ROW_KEY, small_batches, stored, texts, with_row_key
 from clickweave.llm.words import GOLDEN, mix, shingle_set
 
 #: Two documents of similarity 0.8 share none of 32 bands of 5 samples once in 300,000 pairs.
@@ -195,6 +195,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each group, that with the least id; columns and other rows stay as they are."""
-    copies = near_duplicates(docs, id_col, text_col, words, percent).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, docs[id_col] == copies["doc_id"], "left_anti")
+    """Keep one document of each group, that with the least id; columns and other rows stay as they are.
+
+    Texts are judged by themselves: those that share an id, or have none, are documents of their
+    own, and one without an id gives way to one with. Rows equal in id and text are one document.
+    """
+    keyed = with_row_key(docs, id_col, text_col)
+    groups = near_duplicates(keyed, ROW_KEY, text_col, words, percent).select(F.col("doc_id").alias(ROW_KEY), "component_id").distinct()
+    ids = keyed.select(ROW_KEY, docs[id_col].cast("long").alias("_id"))
+    groups = stored(groups.join(ids, ROW_KEY), "row-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.isnull("_id"), "_id", ROW_KEY))[ROW_KEY].alias("_first"))
+    copies = groups.join(first, "component_id").where(F.col(ROW_KEY) != F.col("_first")).select(ROW_KEY).distinct()
+    return keyed.join(copies, ROW_KEY, "left_anti").select(docs.columns)

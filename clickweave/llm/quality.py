@@ -140,7 +140,25 @@ def rate_documents(
     )
 
 
-def drop_poor_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang") -> DataFrame:
-    """Only the documents that are kept; columns and other rows stay as they are."""
-    poor = rate_documents(docs, vocabulary, id_col, text_col, lang_col).where("NOT kept").select(F.col("doc_id").alias("_poor")).distinct()
-    return docs.join(poor, docs[id_col].cast("long").eqNullSafe(poor["_poor"]), "left_anti")
+def _keep_good(path: str, text: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measure = _measures(path)
+        for batch in batches:
+            nulls = pa.nulls(len(batch), pa.int64()), pa.nulls(len(batch), pa.string())
+            rows = pa.RecordBatch.from_arrays([nulls[0], batch.column(text), nulls[1]], ["doc_id", "text", "language"])
+            for found in measure(iter([rows])):
+                words, repeated = (found.column(x).to_numpy() for x in ("n_words", "n_repeat_words"))
+                good = found.column("in_band").to_numpy(zero_copy_only=False).astype(bool) & (words >= LEAST_WORDS)
+                yield batch.filter(pa.array(good & (100 * repeated <= MOST_REPEATED_PERCENT * words)))
+
+    return run
+
+
+def drop_poor_documents(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Only the documents that :func:`rate_documents` keeps, with all their columns.
+
+    Every row is judged by its own text as it passes, so rows don't move, and missing or
+    repeated ids make no difference. The text column must hold strings.
+    """
+    small_batches(docs.sparkSession, 256)
+    return docs.mapInArrow(_keep_good(vocabulary, docs.columns.index(text_col)), docs.schema)

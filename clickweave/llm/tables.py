@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave.runtime import run_dir
 
@@ -22,3 +23,12 @@ def small_batches(spark: SparkSession, rows: int = 512) -> None:
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The id and text columns alone, under plain names, so other columns can't clash."""
     return docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
+
+
+#: Name of the key that tells rows apart where ids are missing or repeat.
+ROW_KEY = "_row_key"
+
+
+def with_row_key(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Add a hash of id and text, so that each text is judged by itself, whatever its id. Equal rows share a key."""
+    return docs.withColumn(ROW_KEY, F.xxhash64(docs[id_col].cast("long"), docs[text_col].cast("string")))

@@ -46,7 +46,7 @@ def test_clean_documents_stay_with_their_columns(spark):
     items = spark.createDataFrame([(1, item, "x"), (1, item, "x"), (None, prose(rng, 30), "x")], ITEMS)
     kept = decontaminate.drop_contaminated(docs, items)
     assert kept.columns == docs.columns
-    assert {r.item_id for r in kept.collect()} == {"b", "c", None}
+    assert {r.item_id for r in kept.collect()} == {"b", None}
 
 
 def test_empty_tables(spark):

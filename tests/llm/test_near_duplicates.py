@@ -55,11 +55,13 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, rows, words, tile, monkey
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     rng = random.Random(2)
     text = prose(rng, 80)
-    rows = [(7, text, "a"), (3, text, "b"), (3, text, "b"), (9, prose(rng, 80), None), (None, text, "c"), (11, None, "d"), (12, None, "e")]
+    rows = [(7, text, "a"), (None, text, "c"), (3, text, "b"), (3, text, "b"), (9, prose(rng, 80), None), (11, None, "d"), (12, None, "e")]
+    # Other texts under the ids of copies, or under none, are documents of their own.
+    rows += [(7, prose(rng, 80), "f"), (None, prose(rng, 80), "g"), (None, None, "h")]
     docs = spark.createDataFrame(rows, SCHEMA)
     kept = neardup.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, rows[1:]))
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, rows[2:]))
 
 
 def test_empty_table(spark):
