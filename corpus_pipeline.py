@@ -53,7 +53,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder; each result is stored and read again."""
+    """Apply all stages to the documents of a folder; each result is stored and read again.
+
+    Every stage judges a row by its own text. Rows that share an id, or have none, are documents
+    of their own and keep their columns; no text, or an empty one, goes at the first stage.
+    """
     docs = read_source(spark, data_dir, "documents")
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, data_dir), name)
