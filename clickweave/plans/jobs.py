@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from clickweave.functions.numeric import ratio_half_up
 from clickweave.functions.payload import extract_properties
 from clickweave.functions.text import token_match
-from clickweave.operators import checks, cleaning, faults, health, metrics, model, sessions, timeseries
+from clickweave.operators import (
+    checks, churn, cleaning, faults, health, metrics, model, recovery, sessions, similarity, timeseries,
+)
 from clickweave.operators.totals import attach_totals
 from clickweave.plans.layers import ColdPath, StoredColdPath
 from clickweave.runtime import run_dir
 from clickweave.sources.messages import encode_events_json
+from clickweave.sources.tables import write_table
 
 # ---------------------------------------------------------------- validation and dedup
 
@@ -50,6 +53,17 @@ def dedup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.dedup_summary(cp.valid, cp.deduped)
 
 
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined events after repair; those that now pass join the stored events, the others stay dead letters."""
+    cp = ColdPath(spark, data_dir)
+    root = run_dir(spark, "recovery")
+    repaired = write_table(recovery.repair_events(cp.tagged), f"{root}/repaired")
+    passed = F.col("validation_status") == cleaning.STATUS_PASS
+    write_table(recovery.add_recovered(cp.deduped, repaired), f"{root}/events")
+    write_table(repaired.where(~passed), f"{root}/dead_letters")
+    return repaired.select("event_id", "first_status", "user_id", "event_type", "ts", passed.alias("recovered"))
+
+
 # ---------------------------------------------------------------- sessions and streaks
 
 
@@ -300,6 +314,19 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_segments(ColdPath(spark, data_dir).users)
 
 
+def co_watched_titles(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """For every title, the titles most often finished by the same viewers."""
+    return similarity.co_watched(ColdPath(spark, data_dir).fact_engagement, top)
+
+
+def churn_scores(
+    spark: SparkSession, data_dir: str, learn_at: str = "2026-03-10T00:00:00Z", score_at: str = "2026-03-13T00:00:00Z"
+) -> DataFrame:
+    """Every user's risk of going quiet, learned from who went quiet before."""
+    scratch = run_dir(spark, "churn")
+    return churn.churn_scores(write_table(ColdPath(spark, data_dir).fact_sessions, f"{scratch}/sessions"), learn_at, score_at)
+
+
 # ---------------------------------------------------------------- health of raw events
 
 
