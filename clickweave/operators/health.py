@@ -207,6 +207,11 @@ def null_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return g.select(rows.alias("r")).select("r.*")
 
 
+def fields_by_group(df: DataFrame, group: str, columns: list[str]) -> DataFrame:
+    """Per value of ``group``: its rows, and in how many of them each column is not null."""
+    return df.groupBy(group).agg(_n().alias("total_rows"), *[F.count(c).alias(f"with_{c}") for c in columns])
+
+
 def numeric_summary(measures: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Count, min, approximate quartiles, max and mean per measure of a long table.
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.numeric import pct_half_up, ratio_half_up, trunc_div
+from clickweave.operators.sequencing import ordered_scan
 from clickweave.operators.totals import attach_totals
 
 # Session duration buckets: (upper bound in seconds, exclusive, label); the rest is 60+ min.
@@ -279,3 +280,32 @@ METRIC_VIEWS = (
     "vw_campaign_attribution",
     "vw_user_engagement_by_archetype",
 )
+
+
+def retention_cohorts(sessions: DataFrame) -> DataFrame:
+    """Per day of first activity and day since: how many of that day's new users are active, and their share."""
+    active = sessions.select("user_id", "session_date").distinct()
+    first = active.groupBy("user_id").agg(F.min("session_date").alias("cohort_date"))
+    sizes = first.groupBy("cohort_date").agg(F.count("*").alias("cohort_users"))
+    days = active.join(first, "user_id").groupBy("cohort_date", F.datediff("session_date", "cohort_date").alias("day_number"))
+    return days.agg(F.count("*").alias("active_users")).join(sizes, "cohort_date").select(
+        "cohort_date", "day_number", "cohort_users", "active_users", pct_half_up("active_users", "cohort_users").alias("retention_pct")
+    )
+
+
+def ad_frequency_response(attribution: DataFrame) -> DataFrame:
+    """Per campaign and time that a user sees its ads: impressions, and the shares that were clicked and that converted.
+
+    Impressions are numbered per user and campaign by a scan that splits long timelines over tasks.
+    """
+    seen = attribution.where("campaign_id IS NOT NULL").groupBy("impression_event_id", "user_id", "campaign_id", "impression_timestamp").agg(
+        F.max(F.col("click_event_id").isNotNull()).alias("clicked"), F.max(F.col("conversion_event_id").isNotNull()).alias("converted")
+    )
+    seen = seen.withColumn("viewer", F.struct("user_id", "campaign_id"))
+    numbered = ordered_scan(seen, "viewer", "impression_timestamp", "impression_event_id", [], {"exposure": lambda prev, cur: F.lit(1)}, ("exposure",))
+    counts = numbered.groupBy("campaign_id", F.col("exposure_number").cast("long").alias("exposure_number")).agg(
+        F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked"), F.count_if("converted").alias("converted")
+    )
+    return counts.select(
+        "*", pct_half_up("clicked", "impressions").alias("click_rate_pct"), pct_half_up("converted", "impressions").alias("conversion_rate_pct")
+    )

@@ -38,11 +38,16 @@ def dim_date(events: DataFrame, ts: str = "ts") -> DataFrame:
     )
 
 
+def _one_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null key; of rows that differ, always the same one, the smallest column by column."""
+    others = [c for c in rows.columns if c != key]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*others)).alias("_row")).select(key, "_row.*")
+
+
 def dim_content(catalog: DataFrame) -> DataFrame:
     """Conform a title catalog: one row per content id, values copied as delivered."""
     return (
-        catalog.filter(F.col("content_id").isNotNull())
-        .dropDuplicates(["content_id"])
+        _one_per_key(catalog, "content_id")
         .select(
             "content_id",
             "title",
@@ -58,8 +63,7 @@ def dim_campaign(campaigns: DataFrame) -> DataFrame:
     """Conform a campaign list; target genres become comma-joined text in list order."""
     genres = F.col("target_genres")
     return (
-        campaigns.filter(F.col("campaign_id").isNotNull())
-        .dropDuplicates(["campaign_id"])
+        _one_per_key(campaigns, "campaign_id")
         .select(
             "campaign_id",
             "advertiser_id",

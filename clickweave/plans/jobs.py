@@ -165,7 +165,7 @@ def dim_users_scd2(spark: SparkSession, data_dir: str, load_time: str = "2026-03
 
 def apply_subscription_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated user-dimension versions from subscription change events."""
-    cp = ColdPath(spark, data_dir)
+    cp = ColdPath(spark, data_dir, store_aware=True)
     return model.apply_subscription_changes(cp.users, cp.aware)
 
 
@@ -314,6 +314,22 @@ def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.user_segments(ColdPath(spark, data_dir).users)
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each day's new users who come back on each later day."""
+    return metrics.retention_cohorts(ColdPath(spark, data_dir).fact_sessions)
+
+
+def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click and conversion rates per campaign as the same user sees its ads again."""
+    return metrics.ad_frequency_response(ColdPath(spark, data_dir).fact_attribution)
+
+
+def engagement_fields_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event type, the engagement facts that carry each field."""
+    columns = ["content_id", "watch_duration_seconds", "content_duration_seconds", "completion_rate", "content_quality"]
+    return health.fields_by_group(ColdPath(spark, data_dir).fact_engagement, "event_type", columns)
+
+
 def co_watched_titles(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """For every title, the titles most often finished by the same viewers."""
     return similarity.co_watched(ColdPath(spark, data_dir).fact_engagement, top)

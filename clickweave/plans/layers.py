@@ -102,7 +102,7 @@ class ColdPath:
 
     @cached_property
     def dates(self) -> DataFrame:
-        return model.dim_date(self.aware)
+        return model.dim_date(self.deduped)
 
     @cached_property
     def users(self) -> DataFrame:

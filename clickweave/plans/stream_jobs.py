@@ -203,14 +203,13 @@ def release_metric_views(spark: SparkSession, data_dir: str, known_faults: tuple
 def load_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the star schema and reload every table from its staging result."""
     cp = ColdPath(spark, data_dir, store_aware=True)
-    root = run_dir(spark, "warehouse")
-    return warehouse.load_warehouse(spark, warehouse.staging_tables(cp), "clickweave_wh", root)
+    return warehouse.load_warehouse(spark, warehouse.staging_tables(cp), "clickweave_wh", f"{shared_dir(spark)}/clickweave/warehouse")
 
 
 def cold_path_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cold path from bronze to the star schema; rows per stored layer."""
     use_utc(spark)
-    return warehouse.cold_path_refresh(spark, data_dir, run_dir(spark, "cold-path"))
+    return warehouse.cold_path_refresh(spark, data_dir, run_dir(spark, "cold-path"), f"{shared_dir(spark)}/clickweave/warehouse")
 
 
 def publish_metric_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,9 +106,11 @@ def load_warehouse(spark: SparkSession, staging: dict[str, DataFrame], database:
     return out
 
 
-def cold_path_refresh(spark: SparkSession, data_dir: str, root: str, database: str = "clickweave_wh") -> DataFrame:
+def cold_path_refresh(spark: SparkSession, data_dir: str, root: str, location: str, database: str = "clickweave_wh") -> DataFrame:
     """Run the cold path end to end, writing every layer in full, in dependency order.
 
+    Layers go below ``root``, the warehouse tables below ``location``, which all runs share.
+
     Each stage reads the stored output of the stage before it, so lineage is cut at every
     layer and a failed stage restarts from stored files. Reruns overwrite every layer.
     """
@@ -149,7 +151,7 @@ def cold_path_refresh(spark: SparkSession, data_dir: str, root: str, database: s
         "fact_content_engagement": fce,
         "fact_ad_attribution": faa,
     }
-    load_warehouse(spark, staging, database, f"{root}/warehouse")
+    load_warehouse(spark, staging, database, location)
     out = None
     for name, df in layers:
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("layer"), "row_count")
