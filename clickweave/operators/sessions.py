@@ -277,22 +277,36 @@ def timeout_sensitivity(
     accuracy: int = 10000,
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
 ) -> DataFrame:
-    """Session metrics per flat timeout, from a single ordered scan for all timeouts.
+    """Session metrics per flat timeout, from one ordered scan over the events.
 
+    Sessions of a longer timeout are made of whole sessions of a shorter one. So only those of
+    the shortest are built from events; the others join these where the gap between them allows.
     Quartiles of duration are approximate (rank error at most 1/``accuracy`` of the
     session count). Non-count metrics are rounded half-up to one decimal; a timeout with
     no sessions reports zeros.
     """
     spark = events.sparkSession
-    flags = {f"t{t}": _flat_flag(t) for t in timeouts}
-    scanned = ordered_scan(events, USER, TS, ID, [TS], flags, tuple(flags), bucket_seconds)
+    shortest = ordered_scan(events.select(USER, TS, ID), USER, TS, ID, [TS], {"opens": _flat_flag(min(timeouts))}, ("opens",), bucket_seconds)
+    short = shortest.groupBy(USER, F.col("opens_number").alias("n")).agg(
+        F.min(TS).alias("start"), F.max(TS).alias("end"), F.count(F.lit(1)).alias("events")
+    )
+
+    def apart(timeout: int):
+        def flag(prev: Accessor, cur: Accessor) -> Column:
+            gap = epoch_seconds(cur("start")) - epoch_seconds(prev("end"))
+            return F.when(prev("end").isNull() | (gap > timeout), 1).otherwise(0)
+
+        return flag
+
+    flags = {f"t{t}": apart(t) for t in timeouts}
+    joined = ordered_scan(short, USER, "start", "n", ["end"], flags, tuple(flags), 24 * bucket_seconds)
     per_timeout = F.explode(
         F.array(*[F.struct(F.lit(t).alias("timeout"), F.col(f"t{t}_number").alias("n")) for t in timeouts])
     )
     sessions = (
-        scanned.select(USER, TS, per_timeout.alias("s"))
+        joined.select(USER, "start", "end", "events", per_timeout.alias("s"))
         .groupBy(F.col("s.timeout").alias("timeout"), USER, F.col("s.n").alias("n"))
-        .agg(F.min(TS).alias("start"), F.max(TS).alias("end"), F.count(F.lit(1)).alias("events"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("events").alias("events"))
         .withColumn("duration", epoch_seconds("end") - epoch_seconds("start"))
     )
     q = F.percentile_approx("duration", [0.25, 0.5, 0.75], accuracy)

@@ -25,10 +25,10 @@ def shared_viewers(views: DataFrame, tile: int = TILE) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count("*").alias("shared_viewers"))
 
 
-def co_watched(engagement: DataFrame, top: int = 10, tile: int = TILE) -> DataFrame:
-    """For every title, the ``top`` titles with the most similar sets of viewers who finished them.
+def similar_titles(engagement: DataFrame, tile: int = TILE) -> DataFrame:
+    """Every ordered pair of titles that a viewer finished both of, with shared viewers and similarity.
 
-    Similarity is the share of viewers of either title who finished both. Ties go to the smaller id.
+    Similarity is the share of viewers of either title who finished both.
     """
     finished = engagement.where("is_completed = 1 AND content_id IS NOT NULL").select("user_id", "content_id").distinct()
     viewers = finished.groupBy("content_id").agg(F.count("*").alias("viewers"))
@@ -37,8 +37,33 @@ def co_watched(engagement: DataFrame, top: int = 10, tile: int = TILE) -> DataFr
     sized = both.select(F.col("p.a").alias("content_id"), F.col("p.b").alias("similar_content_id"), "shared_viewers").join(viewers, "content_id").join(
         viewers.select(F.col("content_id").alias("similar_content_id"), F.col("viewers").alias("others")), "similar_content_id"
     )
-    ranked = sized.withColumn("similarity", F.col("shared_viewers") / (F.col("viewers") + F.col("others") - F.col("shared_viewers")))
+    return sized.withColumn("similarity", F.col("shared_viewers") / (F.col("viewers") + F.col("others") - F.col("shared_viewers")))
+
+
+def co_watched(engagement: DataFrame, top: int = 10, tile: int = TILE) -> DataFrame:
+    """For every title, the ``top`` titles with the most similar sets of viewers who finished them.
+
+    Ties go to the smaller id.
+    """
     order = Window.partitionBy("content_id").orderBy(F.desc("similarity"), "similar_content_id")
-    return ranked.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select(
+    return similar_titles(engagement, tile).withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select(
         "content_id", "position", "similar_content_id", "shared_viewers", "similarity"
     )
+
+
+def recommend(engagement: DataFrame, content: DataFrame, top: int = 10, tile: int = TILE) -> DataFrame:
+    """For every viewer, the ``top`` titles of ``content`` they haven't watched, best score first.
+
+    A title's score is the sum of its similarities to the titles the viewer finished. Similarities
+    are summed as decimals, so scores don't depend on the order of addition. Ties go to the smaller id.
+    """
+    seen = engagement.where("content_id IS NOT NULL").groupBy("user_id", "content_id").agg(F.max("is_completed").alias("finished"))
+    offered = similar_titles(engagement, tile).join(
+        content.select(F.col("content_id").alias("similar_content_id")), "similar_content_id", "left_semi"
+    ).select("content_id", "similar_content_id", F.col("similarity").cast("decimal(20,18)").alias("similarity"))
+    scores = seen.where("finished = 1").join(offered, "content_id").groupBy("user_id", F.col("similar_content_id").alias("content_id")).agg(
+        F.round(F.sum("similarity"), 9).cast("double").alias("score")
+    )
+    unseen = scores.where("score > 0").join(seen, ["user_id", "content_id"], "left_anti")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), "content_id")
+    return unseen.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top).select("user_id", "position", "content_id", "score")

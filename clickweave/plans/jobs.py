@@ -14,7 +14,7 @@ from clickweave.functions.numeric import ratio_half_up
 from clickweave.functions.payload import extract_properties
 from clickweave.functions.text import token_match
 from clickweave.operators import (
-    checks, churn, cleaning, faults, health, metrics, model, recovery, sessions, similarity, timeseries,
+    checks, churn, cleaning, faults, health, metrics, model, playbacks, recovery, searches, sessions, similarity, timeseries,
 )
 from clickweave.operators.totals import attach_totals
 from clickweave.plans.layers import ColdPath, StoredColdPath
@@ -324,6 +324,40 @@ def ad_frequency_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.ad_frequency_response(ColdPath(spark, data_dir).fact_attribution)
 
 
+def _viewing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of viewings, stored once as the jobs on playbacks read them more than once."""
+    return write_table(playbacks.viewing_events(ColdPath(spark, data_dir).deduped), f"{run_dir(spark, 'viewing')}/events")
+
+
+def fact_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per viewing of a title, with watched time and outcome, written as a fact table."""
+    found = playbacks.fact_playbacks(playbacks.viewing_events(ColdPath(spark, data_dir).deduped))
+    return write_table(found, f"{run_dir(spark, 'playbacks')}/fact_playbacks")
+
+
+def concurrent_playbacks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hour, the most playbacks that ran at one moment."""
+    return playbacks.concurrent_playbacks(playbacks.running_times(_viewing(spark, data_dir)))
+
+
+def title_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far into each title its viewers get."""
+    cp = ColdPath(spark, data_dir)
+    return playbacks.title_retention(playbacks.fact_playbacks(playbacks.viewing_events(cp.deduped)), cp.content)
+
+
+def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search text, how often it finds nothing and how often a play follows."""
+    return searches.search_outcomes(ColdPath(spark, data_dir, store_aware=True).aware)
+
+
+def recommend_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unwatched titles for every viewer, by what viewers of their finished titles also finished."""
+    cp = ColdPath(spark, data_dir)
+    engagement = write_table(cp.fact_engagement, f"{run_dir(spark, 'engagement')}/facts")
+    return similarity.recommend(engagement, cp.content)
+
+
 def engagement_fields_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event type, the engagement facts that carry each field."""
     columns = ["content_id", "watch_duration_seconds", "content_duration_seconds", "completion_rate", "content_quality"]
