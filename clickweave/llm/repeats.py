@@ -1,11 +1,13 @@
 """Repeated passages: every byte string of a set length that starts at two places or more.
 
-A suffix array puts equal beginnings side by side; for each position, the nearest smaller and
-larger positions in that order are its earlier and later matches. Here the suffixes are dealt
-over the cluster by an anchor, and ordered by their first ``length`` bytes, which is all that
-decides whether a match is long enough. The anchor of a string is its window of ``ANCHOR``
-bytes with the least hash: equal strings have equal anchors wherever they lie, so one row
-stands for all neighbouring strings with the same anchor.
+In suffix order, equal beginnings stand side by side. For each place, the nearest places before
+and after it in that order that come earlier in the corpus share the longest earlier match with
+it: its longest previous factor. A string has an earlier copy if that factor is long enough.
+
+Suffixes are dealt over the cluster by an anchor, so each task orders only those that can match.
+The anchor of a string is its window of ``ANCHOR`` bytes with the least hash: equal strings have
+equal anchors wherever they lie, so one row stands for all neighbouring strings with the same
+anchor.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches, stored, texts
+from clickweave.llm.hotkeys import join_groups
+from clickweave.llm.tables import stored, texts
 from clickweave.llm.words import GOLDEN, mix
 
 ANCHOR = 64
@@ -32,6 +35,9 @@ _BASE = int(GOLDEN)
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
 _PLACE = np.uint64((1 << 20) - 1)
 _POWERS: dict[int, np.ndarray] = {}
+#: What tells a text apart: its id, or the largest number without one, and a hash of id and text.
+ROW = ["id", "row"]
+LAST_ID = (1 << 63) - 1
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -99,9 +105,10 @@ def _stretch_rows(length: int):
             if not found:
                 continue
             start, number, anchor, around = (np.concatenate(x) for x in zip(*found))
-            owner = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(x[0]) for x in found])
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(owner, pa.int64()), "start": pa.array(start, pa.int64()), "number": pa.array(number, pa.int32()),
+            sizes = [len(x[0]) for x in found]
+            owner = {x: pa.array(np.repeat(batch.column(x).to_numpy(), sizes)) for x in ROW}
+            yield pa.RecordBatch.from_pydict(owner | {
+                "start": pa.array(start, pa.int64()), "number": pa.array(number, pa.int32()),
                 "anchor": pa.array(anchor.view(np.int64)), "around": pa.array(around.view(np.int64)),
             })
 
@@ -113,63 +120,118 @@ def _passages(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text, wanted in zip(batch.column("doc_id"), batch.column("text"), batch.column("wanted")):
-                if wanted.is_valid:
-                    data = _utf8(text)
-                    rows += [(doc_id.as_py(), w["start"], w["anchor"], data[w["start"] : w["start"] + w["number"] + length - 1]) for w in wanted.as_py()]
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "start", "anchor", "passage"],
-            )
+            for doc_id, row, text, wanted in zip(*(batch.column(x) for x in (*ROW, "text", "wanted"))):
+                data, owner = _utf8(text), (doc_id.as_py(), row.as_py())
+                rows += [(*owner, w["start"], w["anchor"], data[w["start"] : w["start"] + w["number"] + length - 1]) for w in wanted.as_py()]
+            columns = list(zip(*rows)) or [()] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])], [*ROW, "start", "anchor", "passage"])
 
     return run
 
 
-def _strings(doc_ids, starts, anchors, passages, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, document and start of every string in the passages."""
-    marks = mix(np.array(anchors, np.int64).view(np.uint64))
-    hashes = [RollingHash(p).every(length) ^ mark for p, mark in zip(passages, marks)]
-    sizes = [len(x) for x in hashes]
-    if not sizes:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    at = np.concatenate([np.arange(s, s + n) for s, n in zip(starts, sizes)])
-    return np.concatenate(hashes), np.repeat(np.asarray(doc_ids, np.int64), sizes), at
-
-
-def matches(hashes: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every string, whether an equal one starts at an earlier place, and at a later one.
-
-    In the order of (string, place), the nearest smaller place with an equal string is the
-    neighbour before, and the nearest larger one the neighbour after.
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct keys in order."""
+    order = np.argsort(keys)
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(np.r_[False, keys[order][1:] != keys[order][:-1]])
+    return ranks
+
+
+class SuffixOrder:
+    """Suffixes of ``data`` in the order of their first ``length`` bytes, eight or more."""
+
+    def __init__(self, data: bytes, length: int):
+        padded = np.frombuffer(data + bytes(2 * length + 8), np.uint8)
+        self.words = np.zeros(len(padded) - 7, np.uint64)
+        for i in range(8):
+            self.words = self.words << np.uint64(8) | padded[i : len(padded) - 7 + i]
+        self.length, self.ranks = length, {8: _ranks(self.words)}
+        size = 8
+        while 2 * size <= length:
+            half = self.ranks[size]
+            self.ranks[2 * size] = _ranks(half[:-size] * len(half) + half[size:])
+            size *= 2
+
+    def sort(self, starts: np.ndarray) -> np.ndarray:
+        """``starts`` in suffix order; suffixes that agree on all ``length`` bytes keep their order."""
+        size = max(self.ranks)
+        half = self.ranks[size]
+        return starts[np.argsort(half[starts] * len(half) + half[starts + self.length - size], kind="stable")]
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Number of bytes, up to ``length``, that the suffixes at ``a`` and ``b`` begin with alike."""
+        found = np.zeros(len(a), np.int64)
+        for size in sorted(self.ranks, reverse=True):
+            found += size * (self.ranks[size][a + found] == self.ranks[size][b + found])
+        for size in (4, 2, 1):
+            differ = self.words[a + found] ^ self.words[b + found]
+            found += size * (differ >> np.uint64(64 - 8 * size) == 0)
+        return np.minimum(found, self.length)
+
+
+def nearest_smaller(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value, the positions of the nearest smaller ones before and after it, or its own where there is none."""
+    numbers, open_ = values.tolist(), []
+    before, after = list(range(len(numbers))), list(range(len(numbers)))
+    for i, value in enumerate(numbers):
+        while open_ and numbers[open_[-1]] > value:
+            after[open_.pop()] = i
+        if open_:
+            before[i] = open_[-1]
+        open_.append(i)
+    return np.array(before, np.int64), np.array(after, np.int64)
+
+
+def previous_factors(order: SuffixOrder, starts: np.ndarray, later: bool = False) -> np.ndarray:
+    """The longest match, up to the length of the order, that each of the ascending ``starts`` has with an earlier one.
+
+    With ``later``, matches with later starts count instead.
     """
-    order = np.lexsort((at, doc, hashes))
-    same = hashes[order][1:] == hashes[order][:-1]
-    earlier, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-    earlier[order[1:]] = same
-    later[order[:-1]] = same
-    return earlier, later
+    ordered = order.sort(starts)
+    factors = np.zeros(len(ordered), np.int64)
+    for other in nearest_smaller(-ordered if later else ordered):
+        found = np.flatnonzero(other != np.arange(len(ordered)))
+        factors[found] = np.maximum(factors[found], order.common(ordered[found], ordered[other[found]]))
+    return factors[np.argsort(ordered)]
 
 
 def _compare(length: int, keep_first: bool):
     def run(table: pa.Table) -> pa.Table:
-        columns = [table.column(x).to_pylist() for x in ("doc_id", "start", "anchor", "passage")]
-        hashes, doc, at = _strings(*columns, length)
-        earlier, later = matches(hashes, doc, at)
-        gone = np.flatnonzero(earlier if keep_first else earlier | later)
-        doc, at = doc[gone], at[gone]
-        first = np.flatnonzero(np.r_[True, (gone[1:] != gone[:-1] + 1) | (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)]) if len(gone) else gone
-        last = np.r_[first[1:], len(gone)] - 1 if len(gone) else gone
-        return pa.table({"doc_id": pa.array(doc[first], pa.int64()), "first": pa.array(at[first], pa.int64()), "last": pa.array(at[last], pa.int64())})
+        table = table.sort_by([(x, "ascending") for x in (*ROW, "start")])
+        ids, rows, first = (table.column(x).to_numpy() for x in (*ROW, "start"))
+        # Equal rows hold the same passages; one of each is enough.
+        new = np.r_[True, (ids[1:] != ids[:-1]) | (rows[1:] != rows[:-1]) | (first[1:] != first[:-1])]
+        passages = [p for p, n in zip(table.column("passage").to_pylist(), new) if n]
+        ids, rows, first = ids[new], rows[new], first[new]
+        sizes = np.array([len(p) for p in passages])
+        numbers, begins = sizes - length + 1, np.cumsum(sizes) - sizes
+        nth = np.arange(numbers.sum()) - np.repeat(np.cumsum(numbers) - numbers, numbers)
+        starts = np.repeat(begins, numbers) + nth
+        order = SuffixOrder(b"".join(passages), length)
+        gone = previous_factors(order, starts) >= length
+        if not keep_first:
+            gone |= previous_factors(order, starts, later=True) >= length
+        # Runs of neighbouring strings; the first of a passage always opens one.
+        opens = np.flatnonzero(gone & np.r_[True, ~gone[:-1] | (nth[1:] == 0)])
+        closes = np.flatnonzero(gone & np.r_[~gone[1:] | (nth[1:] == 0), True])
+        owner, at = np.repeat(np.arange(len(sizes)), numbers)[opens], np.repeat(first, numbers) + nth
+        return pa.table({"id": ids[owner], "row": rows[owner], "first": at[opens], "last": at[closes]})
 
     return run
 
 
 def _single_strings(length: int):
+    """A hash of every string in the passages, with its place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, doc, at = _strings(*(batch.column(x).to_pylist() for x in ("doc_id", "start", "anchor", "passage")), length)
-            yield pa.RecordBatch.from_pydict({"string": pa.array(hashes.view(np.int64)), "doc_id": pa.array(doc, pa.int64()), "at": pa.array(at, pa.int64())})
+            if not len(batch):
+                continue
+            marks = mix(batch.column("anchor").to_numpy().view(np.uint64))
+            hashes = [RollingHash(p.as_py()).every(length) ^ mark for p, mark in zip(batch.column("passage"), marks)]
+            sizes = [len(x) for x in hashes]
+            at = np.concatenate([np.arange(s, s + n) for s, n in zip(batch.column("start").to_numpy(), sizes)])
+            owner = {x: pa.array(np.repeat(batch.column(x).to_numpy(), sizes)) for x in ROW}
+            yield pa.RecordBatch.from_pydict({"string": pa.array(np.concatenate(hashes).view(np.int64))} | owner | {"at": pa.array(at)})
 
     return run
 
@@ -211,26 +273,26 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``kept`` is binary.
 
     - No text counts as empty. Texts shorter than ``length`` stay whole.
-    - Rows that repeat an id are the same document given twice: with ``keep_first`` both stay.
-    - A row without an id stays whole and is no source of matches.
+    - Each row is judged by its own text, also where ids repeat. Rows without an id come last.
+    - Rows equal in id and text are one document given twice: with ``keep_first`` both stay as they
+      would alone, otherwise each is a copy of the other.
     """
     if length < 2 * ANCHOR:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
-    small_batches(docs.sparkSession)
-    docs = texts(docs, id_col, text_col)
-    rows = docs.where("doc_id IS NOT NULL").mapInArrow(
-        _stretch_rows(length), "doc_id long, start long, number int, anchor long, around long"
-    )
-    common = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    shared = stored(rows.join(common, "anchor"), "shared-anchors")
+    docs = texts(docs, id_col, text_col).withColumns({"id": F.coalesce("doc_id", F.lit(LAST_ID)), "row": F.xxhash64("doc_id", "text")})
+    rows = stored(docs.select(*ROW, "text").mapInArrow(_stretch_rows(length), "id long, row long, start long, number int, anchor long, around long"), "stretches")
+    common = rows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(join_groups(rows, stored(common, "anchors"), "anchor", "n"), "shared-anchors")
 
     # Stretches that cover equal bytes repeat as a whole; the first of them stands for all.
-    first = F.min(F.struct("doc_id", "start", "number")).alias("first")
-    kinds = stored(shared.groupBy("anchor", "around").agg(F.count("*").alias("copies"), first), "stretches")
-    whole = shared.join(kinds.where("copies > 1"), ["anchor", "around"])
+    place = F.struct(*ROW, "start")
+    kinds = stored(shared.groupBy("anchor", "around").agg(F.count("*").alias("copies"), F.min(F.struct(*ROW, "start", "number")).alias("first")), "kinds")
+    kind = F.struct("anchor", "around").alias("kind")
+    repeated = kinds.where("copies > 1").select(kind, "copies", F.struct(*[F.col(f"first.{x}") for x in (*ROW, "start")]).alias("first"))
+    whole = join_groups(shared.select(kind, *ROW, "start", "number"), repeated, "kind", "copies")
     if keep_first:
-        whole = whole.where(~((F.col("doc_id") == F.col("first.doc_id")) & (F.col("start") == F.col("first.start"))))
-    whole = whole.select("doc_id", F.col("start").alias("first"), (F.col("start") + F.col("number") - 1).alias("last"))
+        whole = whole.where(place != F.col("first"))
+    whole = whole.select(*ROW, F.col("start").alias("first"), (F.col("start") + F.col("number") - 1).alias("last"))
 
     # Stretches with one anchor but different surroundings may still share some strings.
     kinds_per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
@@ -238,24 +300,22 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     buckets = partly.count() // BUCKET + 1
 
     def cut_out(wanted: DataFrame) -> DataFrame:
-        lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("start", "number", "anchor")).alias("wanted"))
-        return docs.join(lists, "doc_id", "left").mapInArrow(
-            _passages(length), "doc_id long, start long, anchor long, passage binary"
-        )
+        lists = wanted.groupBy(*ROW).agg(F.collect_list(F.struct("start", "number", "anchor")).alias("wanted"))
+        return docs.join(lists, ROW).mapInArrow(_passages(length), "id long, row long, start long, anchor long, passage binary")
 
     few = (
         cut_out(partly.where(F.col("kinds") <= CROWD))
         .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
-        .applyInArrow(_compare(length, keep_first), "doc_id long, first long, last long")
+        .applyInArrow(_compare(length, keep_first), "id long, row long, first long, last long")
     )
-    crowd = cut_out(partly.where(F.col("kinds") > CROWD)).mapInArrow(_single_strings(length), "string long, doc_id long, at long")
-    again = crowd.groupBy("string").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
-    many = crowd.join(again, "string")
+    crowd = cut_out(partly.where(F.col("kinds") > CROWD)).mapInArrow(_single_strings(length), "string long, id long, row long, at long")
+    again = crowd.groupBy("string").agg(F.min(F.struct(*ROW, "at")).alias("first"), F.max(F.struct(*ROW, "at")).alias("last")).where("first < last")
+    many = crowd.join(again.drop("last"), "string")
     if keep_first:
-        many = many.where(F.struct("doc_id", "at") != F.col("first"))
-    many = many.select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
+        many = many.where(F.struct(*ROW, "at") != F.col("first"))
+    many = many.select(*ROW, F.col("at").alias("first"), F.col("at").alias("last"))
 
-    runs = whole.union(few).union(many).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "runs").mapInArrow(
+    runs = whole.union(few).union(many).groupBy(*ROW).agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+    return docs.join(runs, ROW, "left").select("doc_id", "text", "runs").mapInArrow(
         _cut(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )

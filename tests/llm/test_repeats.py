@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from prose import prose
 
@@ -12,16 +13,16 @@ LENGTH = 128
 
 
 def plain_removal(rows, keep_first):
-    """Removed byte positions per row, from the places of every string."""
+    """Removed byte positions per row, from the places of every string. Rows without an id come last."""
     places = defaultdict(list)
     for i, (doc_id, text) in enumerate(rows):
         data = (text or "").encode()
         for at in range(len(data) - LENGTH + 1):
-            places[data[at : at + LENGTH]].append((doc_id, at, i))
+            places[data[at : at + LENGTH]].append((doc_id is None, doc_id, at, i))
     gone = defaultdict(set)
     for found in places.values():
         if len(found) > 1:
-            for _, at, i in sorted(found)[keep_first:]:
+            for *_, at, i in sorted(found)[keep_first:]:
                 gone[i].update(range(at, at + LENGTH))
     return gone
 
@@ -58,11 +59,44 @@ def test_texts_longer_than_a_piece(monkeypatch):
     assert start[0] == 0 and (start[1:] == (start + number)[:-1]).all() and number.sum() == len(data) - 199
 
 
-def test_rows_without_id_and_repeated_ids(spark):
-    text = prose(random.Random(6), 60)
-    docs = spark.createDataFrame([(None, text), (1, text), (1, text)], "doc_id long, text string")
-    removed = {(r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect()}
-    assert removed == {(None, 0), (1, 0)}
+@pytest.mark.parametrize("keep_first", [True, False])
+@pytest.mark.parametrize("crowd", [2000, 1])
+def test_texts_that_share_an_id_or_have_none_are_judged_apart(spark, keep_first, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    rng = random.Random(6)
+    shared = prose(rng, 60)
+    own = [prose(rng, n) for n in (5, 70, 70, 70, 70)]
+    # Only one text without an id, as nothing orders several of them but a hash.
+    rows = [(2, own[0]), (1, own[1] + shared), (2, shared + own[2]), (None, own[3] + shared[9:] + "!"), (3, own[4]), (3, "short")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), length=LENGTH, keep_first=keep_first).collect()
+    gone = plain_removal(rows, keep_first)
+    expected = [(i, bytes(b for k, b in enumerate(text.encode()) if k not in gone[n])) for n, (i, text) in enumerate(rows)]
+    assert sorted(((r.doc_id, bytes(r.kept)) for r in found), key=repr) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("keep_first, removed", [(True, 0), (False, 1)])
+def test_rows_given_twice(spark, keep_first, removed):
+    rng = random.Random(7)
+    text, other = prose(rng, 60), prose(rng, 60)
+    # The third row shares only a part, so the first two are also compared string by string.
+    docs = spark.createDataFrame([(1, text), (1, text), (4, text[20:] + other)], "doc_id long, text string")
+    found = [(r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs, keep_first=keep_first).collect()]
+    assert sorted(found) == [(1, removed * len(text))] * 2 + [(4, len(text) - 20)]
+
+
+@pytest.mark.parametrize("length", [8, 13, 200])
+def test_previous_factors_equal_a_plain_search(length):
+    rng = random.Random(length)
+    data = "".join(rng.choice(["ab", "ba", "abab" * 20, "c", "\0"]) for _ in range(60)).encode()
+    starts = np.arange(0, len(data) - length + 1)
+    order = repeats.SuffixOrder(data, length)
+
+    def match(i, j):
+        return next((k for k in range(length) if data[i + k] != data[j + k]), length)
+
+    assert order.sort(starts).tolist() == sorted(starts.tolist(), key=lambda i: data[i : i + length])
+    assert repeats.previous_factors(order, starts).tolist() == [max((match(i, j) for j in range(i)), default=0) for i in starts]
+    assert repeats.previous_factors(order, starts, later=True).tolist() == [max((match(i, j) for j in range(i + 1, len(starts))), default=0) for i in starts]
 
 
 def test_empty_table(spark):
