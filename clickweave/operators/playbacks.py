@@ -21,6 +21,15 @@ def _opens(prev: Accessor, cur: Accessor) -> Column:
     return F.when((cur("event_type") == START) | after_end, 1).otherwise(0)
 
 
+def title_events(events: DataFrame) -> DataFrame:
+    """The content events that name a title, with the title and the position in it."""
+    content = events.where(F.col("event_type").isin(*CONTENT_EVENTS)).select(
+        "event_id", "user_id", "session_id", "event_type", "ts", "properties"
+    )
+    fields = {"content_id": "string", "position_seconds": "int"}
+    return extract_properties(content, fields).drop("properties").where("content_id IS NOT NULL")
+
+
 def viewing_events(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     """Content events of known titles, numbered by stretch within user, client session and title.
 
@@ -28,12 +37,8 @@ def viewing_events(events: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
     Adds ``viewing`` (the user, session and title as one key), ``stretch``, and ``runs_from``: the
     time of the event before, where the title ran from there until this event.
     """
-    content = events.where(F.col("event_type").isin(*CONTENT_EVENTS)).select(
-        "event_id", "user_id", "session_id", "event_type", "ts", "properties"
-    )
-    rows = extract_properties(content, {"content_id": "string", "position_seconds": "int"}).drop("properties")
     # JSON leaves null fields out, so a missing session is a value of its own.
-    rows = rows.where("content_id IS NOT NULL").withColumn("viewing", F.to_json(F.struct("user_id", "session_id", "content_id")))
+    rows = title_events(events).withColumn("viewing", F.to_json(F.struct("user_id", "session_id", "content_id")))
     scanned = ordered_scan(rows, "viewing", "ts", "event_id", ["event_type"], {"opens": _opens}, ("opens",), bucket_seconds)
     ran = (F.col("opens") == 0) & F.col("prev_event_type").isin(START, RESUME)
     return scanned.select(*rows.columns, F.col("opens_number").alias("stretch"), F.when(ran, F.col("prev_ts")).alias("runs_from"))

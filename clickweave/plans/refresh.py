@@ -44,6 +44,11 @@ def id_day(event_id: Column | str) -> Column:
     return F.when(text.rlike(r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-7"), day_number(F.timestamp_millis(millis))).otherwise(0)
 
 
+def user_bucket() -> Column:
+    """The partition of a table that is looked up by user."""
+    return F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table: its key, its partitions, and the columns that its readers see."""
@@ -63,7 +68,7 @@ TABLES = {
     ),
     "aware_sessions": Table(("user_id", "session_number"), lambda: day_number("session_start"), "aware_session_summary", ("last_type",)),
     "viewing_streaks": Table(("user_id", "viewing_streak_number"), lambda: day_number("streak_start"), "viewing_streaks"),
-    "dim_users": Table(("user_id",), lambda: F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int"), "dim_users"),
+    "dim_users": Table(("user_id",), user_bucket, "dim_users"),
     "dim_date": Table(("date_key",), lambda: F.lit(0), "dim_date"),
     "fact_sessions": Table(("session_id",), lambda: day_number("session_start"), "fact_sessions"),
     "fact_content_engagement": Table(("engagement_id",), lambda: day_number("play_timestamp"), "fact_content_engagement"),
@@ -101,6 +106,8 @@ class StoredTables:
     half way can be applied again: it finds the same changes and redoes them.
     """
 
+    tables = TABLES
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = use_utc(spark)
         self.root = root
@@ -200,7 +207,7 @@ class StoredTables:
 
     def splice(self, name: str, old: DataFrame, new: DataFrame) -> DataFrame:
         """Replace ``old`` rows of a table by ``new`` ones; returns the differences, ``net`` 1 for added rows and -1 for removed ones."""
-        table = TABLES[name]
+        table = self.tables[name]
         stored = self.read(name)
         columns = [c for c in stored.columns if c != PART]
         sides = new.select(*columns, F.lit(1).alias("net")).unionByName(old.select(*columns, F.lit(-1).alias("net")))

@@ -16,7 +16,7 @@ from clickweave.plans.layers import ColdPath
 from clickweave.runtime import run_dir, shared_dir, use_utc
 from clickweave.sources.messages import decode_messages
 from clickweave.sources.tables import read_source, write_table
-from clickweave.streaming import alerts, attribution
+from clickweave.streaming import alerts, attribution, watchlist
 from clickweave.streaming import jobs as sj
 from clickweave.streaming.views import VIEWS, as_read, timed_events
 
@@ -149,6 +149,14 @@ def streaming_ad_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.read_chains(spark, root)
 
 
+def continue_watching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's unfinished titles and where to resume them, maintained over the live feed."""
+    use_utc(spark)
+    root = run_dir(spark, "watch-lists")
+    sj.run_watch_lists(_stream(spark, data_dir), root, f"{root}/checkpoint")
+    return watchlist.read_watch_lists(spark, root)
+
+
 def incremental_dedup_merge(spark: SparkSession, data_dir: str, cutoff: str = "2026-03-09T00:00:00Z") -> DataFrame:
     """Deduplicated events before the cutoff, upserted with the valid rows arriving after it."""
     cp = ColdPath(spark, data_dir)

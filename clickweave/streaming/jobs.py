@@ -17,6 +17,7 @@ from clickweave.sources.messages import decode_messages
 from clickweave.streaming import store
 from clickweave.streaming.attribution import AdChains
 from clickweave.streaming.views import VIEW_KEYS, VIEWS, as_read, timed_events
+from clickweave.streaming.watchlist import WatchLists
 
 
 def message_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -149,6 +150,19 @@ def run_ad_attribution(messages: DataFrame, root: str, checkpoint: str) -> None:
     _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
 
 
+# ---------------------------------------------------------------- unfinished titles
+
+
+def run_watch_lists(messages: DataFrame, root: str, checkpoint: str) -> None:
+    """Maintain each user's list of unfinished titles below ``root``; a retried batch gives the same result."""
+    WatchLists(messages.sparkSession, root).start()
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        WatchLists(batch.sparkSession, root).add(batch)
+
+    _run(decode_messages(messages).writeStream.foreachBatch(process), checkpoint, messages.sparkSession)
+
+
 # ---------------------------------------------------------------- stream dedup and sessions
 
 
