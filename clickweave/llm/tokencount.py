@@ -95,7 +95,7 @@ def edit(text: str, tree: Tree, start: int, length: int, insert: str, encoder: B
         high += 1
         end += tree.chars[high]
     part = new[begin : end + grown]
-    tree.put(low, len(part), len(encoder([part])[0]))
+    tree.put(low, len(part), len(next(encoder.whole([part]))))
     for node in range(low + 1, high + 1):
         tree.put(node, 0, 0)
     return new, len(part)
