@@ -13,15 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches
 from clickweave.llm.tokens import byte_level_encoder
 
 VOCABULARY = "byte_bpe_50k.json"
 BLOCK = 128
 END = 0
+#: Ids unpacked at a time, some 100 MB of arrays.
+UNPACKED = 2_000_000
 #: Ids per word and bits per id, by selector; selector 0 is the escape.
 COUNTS = np.array([1, 60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = np.array([64, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
@@ -111,21 +113,20 @@ def _encode(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, done = byte_level_encoder(path), 0
         for batch in batches:
-            ids = [np.append(x, np.uint32(END)) for x in encoder([x or "" for x in batch.column("text").to_pylist()])]
-            if not ids:
-                continue
-            sizes = np.array([len(x) for x in ids])
-            words, offsets, blocks = pack(np.concatenate(ids), sizes)
-            last = np.cumsum(blocks)
-            edges = np.append(offsets, len(words))[np.append(0, last)]
-            packed = [words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-            places = [(offsets[b - n : b] - a).astype("<u4").tobytes() for a, b, n in zip(edges, last, blocks)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("part"), batch.column("doc_id"), pa.array(done + np.cumsum(sizes) - sizes), pa.array(sizes, pa.int32()),
-                 pa.array(packed, pa.binary()), pa.array(places, pa.binary())],
-                ["part", "doc_id", "first", "n_tokens", "words", "blocks"],
-            )
-            done += int(sizes.sum())
+            for first, texts in encoder.runs(pc.fill_null(batch.column("text"), "")):
+                sizes = texts.sizes + 1
+                words, offsets, blocks = pack(np.insert(texts.ids, texts.starts + texts.sizes, END), sizes)
+                last = np.cumsum(blocks)
+                edges = np.append(offsets, len(words))[np.append(0, last)]
+                packed = [words[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+                places = [(offsets[b - n : b] - a).astype("<u4").tobytes() for a, b, n in zip(edges, last, blocks)]
+                mine = batch.slice(first, len(sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [mine.column("part"), mine.column("doc_id"), pa.array(done + np.cumsum(sizes) - sizes), pa.array(sizes, pa.int32()),
+                     pa.array(packed, pa.binary()), pa.array(places, pa.binary())],
+                    ["part", "doc_id", "first", "n_tokens", "words", "blocks"],
+                )
+                done += int(sizes.sum())
 
     return run
 
@@ -139,17 +140,24 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str, id_col: str = "doc
     behind. No text is empty and holds the end id alone. Rows without an id come first; rows
     that repeat an id follow each other.
     """
-    small_batches(docs.sparkSession, 256)
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     ordered.withColumn("part", F.spark_partition_id()).mapInArrow(_encode(vocabulary), _SCHEMA).write.parquet(path)
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows that hold up to ``UNPACKED`` ids together, or one row with more."""
+    before = np.append(0, np.cumsum(batch.column("n_tokens").to_numpy().astype(np.int64)))
+    first = 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + UNPACKED, side="right")) - 1)
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (x for b in batches for x in _runs(b)):
         sizes = batch.column("n_tokens").to_numpy().astype(np.int64)
-        if not len(sizes):
-            continue
         words = [np.frombuffer(x.as_py(), "<u8") for x in batch.column("words")]
         before = np.cumsum([0, *map(len, words)])
         offsets = np.concatenate([np.frombuffer(x.as_py(), "<u4").astype(np.int64) + b for x, b in zip(batch.column("blocks"), before)])
@@ -160,12 +168,11 @@ def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """The documents in the files below ``path``: ``part, doc_id, first, n_tokens, ids`` (array of int)."""
-    small_batches(spark, 256)
     return spark.read.schema(_SCHEMA).parquet(path).mapInArrow(_decode, "part int, doc_id long, first long, n_tokens int, ids array<int>")
 
 
 def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (x for b in batches for x in _decode(iter([b]))):
+    for batch in _decode(batches):
         sums = [zlib.crc32(x.values.to_numpy().tobytes()) for x in batch.column("ids")]
         yield pa.RecordBatch.from_arrays([batch.column(x) for x in ("part", "doc_id", "first", "n_tokens")] + [pa.array(sums, pa.int64())], ["part", "doc_id", "first", "n_tokens", "ids_crc32"])
 
@@ -176,7 +183,6 @@ def token_index(spark: SparkSession, path: str) -> DataFrame:
     Returns ``doc_id, start, n_tokens, ids_crc32``: the ids of all documents before it, its own
     number, and the CRC-32 of its ids as little-endian 32-bit integers.
     """
-    small_batches(spark, 256)
     files = spark.read.schema(_SCHEMA).parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.groupBy("part").agg(F.sum("n_tokens").alias("n")).select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
