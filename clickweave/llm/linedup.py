@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches, stored
+from clickweave.llm.tables import portions, stored
 
 #: Aligned blocks with fewer words stay: headings, single-word lines, short phrases.
 LEAST_WORDS = 10
@@ -111,7 +111,7 @@ def common_blocks(later: list[int], earlier: list[int], words: list[int], least_
 
 def _add_runs(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             both = zip(batch.column("lines").to_pylist(), batch.column("words").to_pylist())
             runs = [list(set(line_runs(lines, words, least_words).values())) for lines, words in both]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(runs, pa.list_(pa.int64()))], [*batch.schema.names, "runs"])
@@ -121,7 +121,7 @@ def _add_runs(least_words: int):
 
 def _align(least_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             rows = [
                 (row["doc_id"], row["text_hash"], first, last)
                 for row in batch.to_pylist() for first, last in common_blocks(row["lines"], row["earlier"], row["words"], least_words)
@@ -133,7 +133,7 @@ def _align(least_words: int):
 
 
 def _delete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         rows = []
         for doc_id, text, blocks in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "text", "blocks"))):
             lines = text.split("\n") if text is not None else []
@@ -158,7 +158,6 @@ def remove_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     are compared without the white space around them. A row without an id stays as it is, and
     rows that repeat an id are not compared with each other.
     """
-    small_batches(docs.sparkSession)
     text = docs[text_col].cast("string")
     docs = docs.select(docs[id_col].cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
     split = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text_hash", F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\x09-\x0D]+", " "))).alias("line"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clickweave.llm.components import components
-from clickweave.llm.tables import ROW_KEY, small_batches, stored, texts, with_row_key
+from clickweave.llm.tables import ROW_KEY, portions, stored, texts, with_row_key
 from clickweave.llm.words import GOLDEN, mix, shingle_set
 
 #: Two documents of similarity 0.8 share none of 32 bands of 5 samples once in 300,000 pairs.
@@ -56,7 +56,7 @@ def most_odd_bits(similarity: float) -> float:
 
 def _signatures(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sizes, digests, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 shingles = shingle_set(text.as_py(), words)
@@ -73,9 +73,9 @@ def _signatures(words: int):
                 bands.append(keys.view(np.int64))
                 sketches.append(odd_sketch(samples))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
+                [batch.column("id"), batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "bands", "sketch"],
+                ["id", "doc_id", "n_shingles", "digest", "bands", "sketch"],
             )
 
     return run
@@ -83,7 +83,7 @@ def _signatures(words: int):
 
 def _shingle_sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
             columns = {name: batch.column(name) for name in batch.schema.names if name != "text"}
             yield pa.RecordBatch.from_pydict(columns | {"shingles": pa.array(sets, pa.binary())})
@@ -146,19 +146,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     space, A to Z in lower case; a text with fewer than ``words`` words is one shingle.
 
     - No text, or no word: ``n_shingles`` 0, linked with nothing.
-    - Equal sets form one class, and only its least id is compared further.
+    - Equal sets form one class, and only one of its documents is compared further.
     - Documents that meet in a band form a family. Its members are compared tile by tile, so a
       family of any size is spread over tasks, and every pair in it is judged by its sketches
       and, where these come near, by the full sets.
-    - Rows that repeat an id are one document. A null id is linked with nothing.
+    - Texts that share an id are judged by themselves, each with a component of its own links.
+      A null id is linked with nothing.
     """
-    small_batches(docs.sparkSession)
-    docs = texts(docs, id_col, text_col)
+    # From here on ``doc_id`` is a key of id and text, and ``id`` the id itself.
+    docs = with_row_key(texts(docs, id_col, text_col)).select(
+        F.col("doc_id").alias("id"), F.when(F.col("doc_id").isNotNull(), F.col(ROW_KEY)).alias("doc_id"), "text"
+    )
     signed = stored(
-        docs.mapInArrow(_signatures(words), "doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
+        docs.mapInArrow(_signatures(words), "id long, doc_id long, n_shingles long, digest binary, bands array<long>, sketch binary"),
         "signatures",
     )
-    classes = signed.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"))
+    classes = signed.where("doc_id IS NOT NULL AND digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first"), F.min("id").alias("least"))
     firsts = stored(classes, "classes")
 
     keys = (
@@ -175,7 +178,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select(F.col("node").alias("doc_id"), "component", "tile", "tiles")
         .join(signed.where("sketch IS NOT NULL").groupBy("doc_id").agg(F.min("sketch").alias("sketch")), "doc_id")
     )
-    sets = docs.join(members, "doc_id").mapInArrow(
+    sets = docs.drop("id").join(members, "doc_id").mapInArrow(
         _shingle_sets(words), "doc_id long, component long, tile int, tiles int, sketch binary, shingles binary"
     )
     pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
@@ -185,12 +188,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = pairs.groupBy("component", "low", "high").applyInArrow(_links_in_tile(percent), "a long, b long")
     linked = components(links)
 
-    grouped = firsts.join(linked, firsts["first"] == linked["node"], "left").select(
-        "digest", F.coalesce("component", "first").alias("component_id")
-    )
-    return signed.select("doc_id", "n_shingles", "digest").join(grouped, "digest", "left").select(
-        "doc_id", "n_shingles",
-        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
+    grouped = firsts.join(linked, firsts["first"] == linked["node"], "left").select("digest", "least", F.coalesce("component", "first").alias("component"))
+    ids = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
+    return signed.select("id", "n_shingles", "digest").join(grouped.join(ids, "component").select("digest", "component_id"), "digest", "left").select(
+        F.col("id").alias("doc_id"), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
     )
 
 

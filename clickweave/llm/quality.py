@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches
+from clickweave.llm.tables import portions
 from clickweave.llm.tokens import piece_encoder
 from clickweave.llm.words import hash_words, split_words, windows
 
@@ -24,7 +24,7 @@ REPEAT_WINDOW = 5
 #: written without spaces have no limit per word.
 BANDS = {
     "latin": (1.05, 3.5, 6.2), "cyrillic": (1.2, 4.5, 5.5), "greek": (0.6, 10, 3.0), "hebrew": (0.6, 10, 3.0), "arabic": (0.6, 10, 3.0),
-    "indic": (0.5, 10, 3.0), "hangul": (0.5, 10, 3.5), "southeast": (0.5, inf, 3.0), "kana": (0.5, inf, 3.5), "han": (0.5, inf, 3.5), "other": (0.5, inf, 3.0),
+    "indic": (0.5, 16, 3.0), "hangul": (0.5, 10, 3.5), "southeast": (0.5, inf, 3.0), "kana": (0.5, inf, 3.5), "han": (0.5, inf, 3.5), "other": (0.5, inf, 3.0),
 }
 #: Numbers, names and links take many tokens; so many are free, which matters in short texts only.
 FREE_TOKENS = 10
@@ -86,7 +86,7 @@ def repeated_lines(text: str) -> int:
 def _measures(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(path)
-        for batch in batches:
+        for batch in portions(batches, 256):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             words = [split_words(x) for x in texts]
             rows = []
@@ -125,7 +125,6 @@ def rate_documents(
     n_repeat_words``, then ``base_failed, kept, language, chars_per_token, tokens_per_word,
     byte_share, entropy``. No text counts as empty and fails the base rule. One row per row.
     """
-    small_batches(docs.sparkSession, 256)
     language = F.nullif(docs[lang_col].cast("string"), F.lit("")) if lang_col else F.lit(None).cast("string")
     rows = docs.select(docs[id_col].cast("long").alias("doc_id"), docs[text_col].cast("string").alias("text"), language.alias("language"))
     measured = rows.mapInArrow(_measures(vocabulary), _SCHEMA).withColumns({
@@ -143,7 +142,7 @@ def rate_documents(
 def _keep_good(path: str, text: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = _measures(path)
-        for batch in batches:
+        for batch in portions(batches, 256):
             nulls = pa.nulls(len(batch), pa.int64()), pa.nulls(len(batch), pa.string())
             rows = pa.RecordBatch.from_arrays([nulls[0], batch.column(text), nulls[1]], ["doc_id", "text", "language"])
             for found in measure(iter([rows])):
@@ -160,5 +159,4 @@ def drop_poor_documents(docs: DataFrame, vocabulary: str, text_col: str = "text"
     Every row is judged by its own text as it passes, so rows don't move, and missing or
     repeated ids make no difference. The text column must hold strings.
     """
-    small_batches(docs.sparkSession, 256)
     return docs.mapInArrow(_keep_good(vocabulary, docs.columns.index(text_col)), docs.schema)

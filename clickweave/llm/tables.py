@@ -1,8 +1,11 @@
-"""Intermediate tables in the shared folder, and batch settings for jobs that run Python in tasks."""
+"""Intermediate tables in the shared folder, and rows in portions for jobs that run Python in tasks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.runtime import run_dir
@@ -15,9 +18,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_batches(spark: SparkSession, rows: int = 512) -> None:
-    """Send at most ``rows`` rows at a time to Python, so batches of long texts fit in memory."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+def portions(batches: Iterable[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The batches cut to at most ``rows`` rows, so that what Python makes of long texts fits in memory.
+
+    Spark itself ends a batch at ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    """
+    return (batch.slice(i, rows) for batch in batches for i in range(0, len(batch), rows))
 
 
 def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

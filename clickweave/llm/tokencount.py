@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickweave.llm.tables import portions
 from clickweave.llm.tokens import ByteLevelEncoder, byte_level_encoder
 
 LEAF = 300
@@ -108,6 +109,7 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
     """
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
+        # Segments are counted for many rows at once, as each distinct word is encoded once.
         parts = [leaves(x or "") for x in texts.to_pylist()]
         counts = iter(map(len, byte_level_encoder(vocabulary)([p for x in parts for p in x])))
         found = [Tree.over([len(p) for p in x], [next(counts) for _ in x]) for x in parts]
@@ -117,6 +119,17 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
     return trees(text)
 
 
+def _recounted(rows: pa.RecordBatch, encoder: ByteLevelEncoder) -> list[dict]:
+    out = []
+    for text, sums, changes in zip(*(x.to_pylist() for x in rows.columns)):
+        new, known, encoded = text or "", Tree(sums["chars"], sums["tokens"]), 0
+        for e in sorted((e for e in changes or () if e), key=lambda e: e["start"] or 0, reverse=True):
+            new, n = edit(new, known, e["start"] or 0, e["length"] or 0, e["insert"] or "", encoder)
+            encoded += n
+        out.append({"text": new if changes else text, "tree": {"chars": known.chars, "tokens": known.tokens}, "n_tokens": known.tokens[1], "encoded_chars": encoded})
+    return out
+
+
 def recount(text: Column, tree: Column, edits: Column, vocabulary: str) -> Column:
     """Apply edits to a text and its tree: a struct of ``text, tree, n_tokens, encoded_chars``.
 
@@ -128,13 +141,9 @@ def recount(text: Column, tree: Column, edits: Column, vocabulary: str) -> Colum
 
     @F.arrow_udf(RECOUNT)
     def apply(texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-        encoder, out = byte_level_encoder(vocabulary), []
-        for text, sums, changes in zip(texts.to_pylist(), trees.to_pylist(), edits.to_pylist()):
-            new, known, encoded = text or "", Tree(sums["chars"], sums["tokens"]), 0
-            for e in sorted((e for e in changes or () if e), key=lambda e: e["start"] or 0, reverse=True):
-                new, n = edit(new, known, e["start"] or 0, e["length"] or 0, e["insert"] or "", encoder)
-                encoded += n
-            out.append({"text": new if changes else text, "tree": {"chars": known.chars, "tokens": known.tokens}, "n_tokens": known.tokens[1], "encoded_chars": encoded})
-        return pa.array(out, kind)
+        encoder, done = byte_level_encoder(vocabulary), []
+        for rows in portions([pa.RecordBatch.from_arrays([texts, trees, edits], ["text", "tree", "edits"])], 256):
+            done.append(pa.array(_recounted(rows, encoder), kind))
+        return pa.concat_arrays(done) if done else pa.array([], kind)
 
     return apply(text, tree, edits)

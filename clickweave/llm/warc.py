@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.tables import small_batches, stored
+from clickweave.llm.tables import portions, stored
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payloads below this size are stored every time.
@@ -81,7 +81,7 @@ def _page_records(segment_bytes: int, date: str):
             }, part)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             yield pa.RecordBatch.from_arrays([pa.array([r for page in batch.to_pylist() for r in records(page)], pa.binary())], ["record"])
 
     return run
@@ -100,7 +100,6 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
     Spark's text writer puts a record per row with the blank lines that WARC asks for between
     them, so files reach any storage that Spark does, with its protection against lost tasks.
     """
-    small_batches(pages.sparkSession)
     payload = F.coalesce(pages[html_col].cast("string"), F.lit("")).cast("binary")
     key = pages[id_col].cast("long")
     record_id = F.concat(F.lit("urn:page:"), F.coalesce(key.cast("string"), F.lit("")), F.lit(":"), F.hex(F.xxhash64(pages[url_col], payload)))
@@ -153,7 +152,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
     A file is parsed in one piece, so files should stay well below the memory of a task.
     """
-    small_batches(spark, 1)
     return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content").mapInArrow(_parse, _RECORDS)
 
 

@@ -64,6 +64,15 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, rows[2:]))
 
 
+def test_texts_that_share_an_id_keep_their_own_links(spark):
+    rng = random.Random(4)
+    one, other = prose(rng, 80), prose(rng, 80)
+    rows = [(5, one, "a"), (5, other, "b"), (8, changed(rng, one, 1), "c"), (2, changed(rng, other, 1), "d"), (None, one, "e")]
+    found = neardup.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    key = lambda pair: (pair[0] or 0, pair[1] or 0)
+    assert sorted(((r.doc_id, r.component_id) for r in found), key=key) == [(None, None), (2, 2), (5, 2), (5, 5), (8, 5)]
+
+
 def test_empty_table(spark):
     assert neardup.near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
 
