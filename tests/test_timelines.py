@@ -48,3 +48,9 @@ def test_copies_are_told_apart_without_their_payload(spark, folder):
 def test_sessionization_report_scans_narrow_events_once(spark, folder, scans):
     jobs.sessionization_report(spark, folder).collect()
     assert [sorted(c) for c in scans] == [["event_id", "event_type", "ts", "user_id"]]
+
+
+def test_all_layers_share_one_shuffle_of_the_events(spark, folder):
+    timelines = sessions.scan_timelines(jobs.dedup_events(spark, folder))
+    timelines.collect()
+    assert "ReusedExchange" in timelines._jdf.queryExecution().executedPlan().toString()
