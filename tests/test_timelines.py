@@ -6,9 +6,11 @@ import pytest
 from helpers import spark_rows
 from test_refresh import made_up_events
 
-from clickweave.operators import cleaning, sessions
+from clickweave.operators import cleaning, model, sessions
 from clickweave.plans import jobs
-from clickweave.schemas import BRONZE_SCHEMA
+from clickweave.plans.layers import StoredColdPath
+from clickweave.runtime import run_dir
+from clickweave.schemas import AD_EVENTS, BRONZE_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +56,10 @@ def test_all_layers_share_one_shuffle_of_the_events(spark, folder):
     timelines = sessions.scan_timelines(jobs.dedup_events(spark, folder))
     timelines.collect()
     assert "ReusedExchange" in timelines._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_events_that_become_facts_carry_their_payload(spark, folder):
+    layers = StoredColdPath(spark, folder, run_dir(spark, "payload"))
+    kept = {r.event_type for r in layers.aware.where("properties IS NOT NULL").select("event_type").distinct().collect()}
+    assert kept == {*model.ENGAGEMENT_EVENTS, *AD_EVENTS}
+    assert not {"session_id", "event_timestamp", "ingested_at"} & set(layers.aware.columns)
