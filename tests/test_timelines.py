@@ -8,6 +8,7 @@ from test_refresh import made_up_events
 
 from clickweave.operators import cleaning, model, sessions
 from clickweave.plans import jobs
+from clickweave.plans import layers as layers_module
 from clickweave.plans.layers import StoredColdPath
 from clickweave.runtime import run_dir
 from clickweave.schemas import AD_EVENTS, BRONZE_SCHEMA
@@ -63,3 +64,11 @@ def test_only_events_that_become_facts_carry_their_payload(spark, folder):
     kept = {r.event_type for r in layers.aware.where("properties IS NOT NULL").select("event_type").distinct().collect()}
     assert kept == {*model.ENGAGEMENT_EVENTS, *AD_EVENTS}
     assert not {"session_id", "event_timestamp", "ingested_at"} & set(layers.aware.columns)
+
+
+def test_layer_counts_store_no_second_copy_of_the_raw_rows(spark, folder, monkeypatch):
+    stored, write = [], layers_module.write_table
+    monkeypatch.setattr(layers_module, "write_table", lambda df, path: stored.append(path.rsplit("/", 1)[1]) or write(df, path))
+    counts = {r.layer: r.row_count for r in jobs.layer_counts(spark, folder).collect()}
+    assert counts["bronze"] == counts["valid"] + counts["dead_letter"] and counts["deduped"] == counts["aware_events"]
+    assert "deduped" in stored and "tagged" not in stored
