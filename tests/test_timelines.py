@@ -72,3 +72,8 @@ def test_layer_counts_store_no_second_copy_of_the_raw_rows(spark, folder, monkey
     counts = {r.layer: r.row_count for r in jobs.layer_counts(spark, folder).collect()}
     assert counts["bronze"] == counts["valid"] + counts["dead_letter"] and counts["deduped"] == counts["aware_events"]
     assert "deduped" in stored and "tagged" not in stored
+
+
+def test_session_distributions_scan_narrow_events_once(spark, folder, scans):
+    jobs.session_distributions(spark, folder).collect()
+    assert [sorted(c) for c in scans] == [["event_id", "event_type", "ts", "user_id"]]
