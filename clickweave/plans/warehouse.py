@@ -55,7 +55,7 @@ def create_star_schema(spark: SparkSession, database: str, location: str) -> lis
     names = []
     for table, ddl in STAR_SCHEMA.items():
         name = f"{database}.{table}"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}/{table}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet OPTIONS (compression 'zstd') LOCATION '{location}/{table}'")
         names.append(name)
     return names
 
@@ -130,11 +130,12 @@ def cold_path_refresh(spark: SparkSession, data_dir: str, root: str, location: s
     valid = keep("valid", valid)
     keep("dead_letter", dead)
     deduped = keep("deduped", cleaning.dedup_events(valid))
-    flat = sessions.sessionize_flat(deduped)
+    # One scan numbers flat sessions, activity-aware sessions and streaks; the table holds all three numbers.
+    timelines = keep("aware_events", sessions.scan_timelines(model.fact_columns(deduped)))
+    flat, aware = sessions.flat_rows(timelines), sessions.aware_rows(timelines)
     keep("flat_sessions", sessions.session_summary(flat, "computed_session_id", "session_number"))
-    aware = keep("aware_events", sessions.sessionize_aware(deduped))
     keep("aware_sessions", sessions.session_summary(aware, "computed_session_id_aware", "session_number_aware"))
-    keep("viewing_streaks", sessions.viewing_streaks(deduped))
+    keep("viewing_streaks", sessions.streak_summary(timelines))
     users = keep("dim_users", model.scd2_initial(model.dim_users(aware), F.to_timestamp(F.lit("2026-03-16T00:00:00Z"))))
     content = keep("dim_content", model.dim_content(cp.source("content_catalog")))
     dates = keep("dim_date", model.dim_date(aware))

@@ -7,7 +7,7 @@ from helpers import spark_rows
 from test_refresh import made_up_events
 
 from clickweave.operators import cleaning, model, sessions
-from clickweave.plans import jobs
+from clickweave.plans import jobs, stream_jobs
 from clickweave.plans import layers as layers_module
 from clickweave.plans.layers import StoredColdPath
 from clickweave.runtime import run_dir
@@ -77,3 +77,8 @@ def test_layer_counts_store_no_second_copy_of_the_raw_rows(spark, folder, monkey
 def test_session_distributions_scan_narrow_events_once(spark, folder, scans):
     jobs.session_distributions(spark, folder).collect()
     assert [sorted(c) for c in scans] == [["event_id", "event_type", "ts", "user_id"]]
+
+
+def test_cold_path_refresh_scans_events_once(spark, folder, scans):
+    rows = {r.layer: r.row_count for r in stream_jobs.cold_path_refresh(spark, folder).collect()}
+    assert len(scans) == 1 and rows["flat_sessions"] == jobs.flat_session_summary(spark, folder).count()
