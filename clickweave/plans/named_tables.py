@@ -40,15 +40,15 @@ def write_layers(spark: SparkSession, data_dir: str, database: str, location: st
     valid = save("silver_validated_events", valid)
     save("dead_letter_events", dead)
     events = save("silver_deduped_events", cleaning.dedup_events(valid))
-    # Only the numbering of this stage is read again, so its summary needs the event types beside it.
+    # One scan numbers all sessions and streaks. The tables made from it lack columns that later stages read.
     scratch = Scratch(spark, "layers")
-    flat = scratch.keep(sessions.sessionize_flat(events), "flat")
+    timelines = scratch.keep(sessions.scan_timelines(model.fact_columns(events)), "timelines")
+    flat, aware = sessions.flat_rows(timelines), sessions.aware_rows(timelines)
     save("silver_sessionized_events", flat.select(FLAT_COLUMNS))
     save("silver_sessions", sessions.session_summary(flat, "computed_session_id", "session_number"))
-    aware = scratch.keep(sessions.sessionize_aware(events), "aware")
     save("silver_sessionized_events_aware", aware.select(AWARE_COLUMNS))
     save("silver_sessions_aware", sessions.session_summary(aware, "computed_session_id_aware", "session_number_aware"))
-    save("silver_viewing_streaks", sessions.viewing_streaks(events))
+    save("silver_viewing_streaks", sessions.streak_summary(timelines))
     save("dim_users_staging", model.dim_users(aware))
     save("dim_content_staging", source.content)
     save("dim_date_staging", model.dim_date(events))

@@ -7,7 +7,7 @@ from helpers import spark_rows
 from test_refresh import made_up_events
 
 from clickweave.operators import cleaning, model, sessions
-from clickweave.plans import jobs, stream_jobs
+from clickweave.plans import jobs, named_tables, stream_jobs
 from clickweave.plans import layers as layers_module
 from clickweave.plans.layers import StoredColdPath
 from clickweave.runtime import run_dir
@@ -82,3 +82,8 @@ def test_session_distributions_scan_narrow_events_once(spark, folder, scans):
 def test_cold_path_refresh_scans_events_once(spark, folder, scans):
     rows = {r.layer: r.row_count for r in stream_jobs.cold_path_refresh(spark, folder).collect()}
     assert len(scans) == 1 and rows["flat_sessions"] == jobs.flat_session_summary(spark, folder).count()
+
+
+def test_named_tables_come_from_one_scan(spark, folder, scans, tmp_path):
+    named_tables.write_layers(spark, folder, "timelines_test", str(tmp_path))
+    assert len(scans) == 1
