@@ -19,6 +19,8 @@ from clickweave.llm.tables import portions
 from clickweave.llm.tokens import ByteLevelEncoder, byte_level_encoder
 
 LEAF = 300
+#: Texts whose segments are held at a time; more would only save repeats of rare words.
+TEXTS = 1000
 _PLACE = re.compile(r"\S(?= \S)")
 TREE = "struct<chars:array<int>,tokens:array<int>>"
 #: Code points ``start`` to ``start + length`` are replaced by ``insert``. Edits don't overlap.
@@ -102,6 +104,15 @@ def edit(text: str, tree: Tree, start: int, length: int, insert: str, encoder: B
     return new, len(part)
 
 
+def _trees(texts: pa.Array, encoder: ByteLevelEncoder) -> pa.StructArray:
+    # Segments are counted for many rows at once, as each distinct word is encoded once.
+    parts = [leaves(x or "") for x in texts.to_pylist()]
+    counts = iter(map(len, encoder([p for x in parts for p in x])))
+    found = [Tree.over([len(p) for p in x], [next(counts) for _ in x]) for x in parts]
+    integers = pa.list_(pa.int32())
+    return pa.StructArray.from_arrays([pa.array([t.chars for t in found], integers), pa.array([t.tokens for t in found], integers)], ["chars", "tokens"])
+
+
 def count_tokens(text: Column, vocabulary: str) -> Column:
     """The segment tree of a text's token counts; ``tokens[1]`` is the total. No text counts as empty.
 
@@ -109,12 +120,8 @@ def count_tokens(text: Column, vocabulary: str) -> Column:
     """
     @F.arrow_udf(TREE)
     def trees(texts: pa.Array) -> pa.Array:
-        # Segments are counted for many rows at once, as each distinct word is encoded once.
-        parts = [leaves(x or "") for x in texts.to_pylist()]
-        counts = iter(map(len, byte_level_encoder(vocabulary)([p for x in parts for p in x])))
-        found = [Tree.over([len(p) for p in x], [next(counts) for _ in x]) for x in parts]
-        integers = pa.list_(pa.int32())
-        return pa.StructArray.from_arrays([pa.array([t.chars for t in found], integers), pa.array([t.tokens for t in found], integers)], ["chars", "tokens"])
+        encoder = byte_level_encoder(vocabulary)
+        return pa.concat_arrays([_trees(texts.slice(i, TEXTS), encoder) for i in range(0, max(len(texts), 1), TEXTS)])
 
     return trees(text)
 

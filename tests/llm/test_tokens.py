@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -107,3 +108,11 @@ def test_recounting_rows(spark, vocabulary, whole):
     assert all(r.new.n_tokens == len(whole(r.new.text)) for r in found)
     edited = next(r.new for r in found if r.new.text and "new words" in r.new.text)
     assert 0 < edited.encoded_chars < len(text) / 5
+
+
+def test_segments_of_few_texts_are_held_at_a_time(monkeypatch):
+    calls = []
+    monkeypatch.setattr(tokencount.F, "arrow_udf", lambda kind: lambda function: lambda column: function)
+    monkeypatch.setattr(tokencount, "byte_level_encoder", lambda path: lambda parts: calls.append(len(parts)) or [[0]] * len(parts))
+    trees = tokencount.count_tokens("text", "")(pa.array(["a short text"] * 2500))
+    assert len(trees) == 2500 and sum(calls) == 2500 and max(calls) <= 1000
