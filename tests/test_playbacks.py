@@ -1,10 +1,12 @@
 """Playbacks, retention, search outcomes, nested timeouts and recommendations against plain loops over invented events."""
 
 import json
+import math
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -169,3 +171,32 @@ def test_recommendations_equal_a_plain_loop(spark):
     found = {(r.user_id, r.position): (r.content_id, r.score) for r in similarity.recommend(engagement, content).collect()}
     assert found.keys() == expected.keys()
     assert all(found[k][0] == expected[k][0] and abs(found[k][1] - expected[k][1]) < 2e-9 for k in found)
+
+
+def test_recommendations_count_viewers_of_nearly_everything(spark):
+    rng = random.Random(14)
+    titles = [f"t{i:02}" for i in range(60)]
+    rows = {(f"u{rng.randrange(30)}", rng.choice(titles)) for _ in range(150)}
+    rows |= {(user, t) for user, share in (("all", 1), ("most", 0.8), ("half", 0.5)) for t in titles if rng.random() < share} | {("new", "t07")}
+    viewers = {t: {u for u, x in rows if x == t} for t in titles}
+    expected = set()
+    for user in {u for u, _ in rows}:
+        mine = [t for t in titles if user in viewers[t]]
+        scores = [(-sum(Fraction(len(viewers[t] & viewers[m]), len(viewers[t] | viewers[m])) for m in mine), t) for t in titles if t not in mine]
+        scores = sorted((-math.floor(-score * 10**9 + Fraction(1, 2)), t) for score, t in scores if score)
+        expected |= {(user, n, t, -score / 10**9) for n, (score, t) in enumerate(scores[:10], 1)}
+    engagement = spark.createDataFrame([(*r, 1) for r in rows], "user_id string, content_id string, is_completed int")
+    content = spark.createDataFrame([(t,) for t in titles], "content_id string")
+    for tile, block in ((256, 8192), (20, 8192), (4, 7)):
+        assert set(map(tuple, similarity.recommend(engagement, content, tile=tile, block_titles=block).collect())) == expected
+
+
+def test_recommendations_do_not_pair_all_titles_of_one_viewer(spark, monkeypatch):
+    paired = []
+    pairs = similarity.shared_viewers
+    monkeypatch.setattr(similarity, "shared_viewers", lambda *args: paired.append(pairs(*args)) or paired[-1])
+    rows = [("all", f"t{i:03}", 1) for i in range(300)] + [("one", "t001", 1), ("one", "t002", 1)]
+    engagement = spark.createDataFrame(rows, "user_id string, content_id string, is_completed int")
+    found = similarity.recommend(engagement, engagement.select("content_id"))
+    assert {r.content_id: r.score for r in found.collect()} == {f"t{i:03}": 1.0 for i in (0, *range(3, 12))}
+    assert paired[0].count() == 1

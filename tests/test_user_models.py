@@ -24,7 +24,7 @@ def test_similar_titles_equal_a_plain_loop(spark):
             similar[x].append((-both / len(viewers[a] | viewers[b]), y, both))
     expected = {(t, n, y, both, -s) for t, found in similar.items() for n, (s, y, both) in enumerate(sorted(found)[:10], 1)}
     engagement = spark.createDataFrame(rows, "user_id string, content_id string, is_completed int")
-    for tile in (256, 3):
+    for tile in (256, 20, 3):
         assert set(map(tuple, co_watched(engagement, tile=tile).collect())) == expected
 
 
