@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.functions.text import pack_id
 from clickweave.operators.totals import attach_totals
 from clickweave.schemas import EVENT_TYPES, PAYLOAD_KEYS, QUALITY_KEY, QUALITY_VERSION
 
@@ -38,7 +39,7 @@ def split_conservation(tagged: DataFrame, deduped: DataFrame) -> DataFrame:
         _n().alias("bronze"),
         F.count_if(ok).alias("valid"),
         F.count_if(~ok).alias("dead"),
-        F.countDistinct(F.when(ok, F.col("event_id"))).alias("valid_ids"),
+        F.countDistinct(F.when(ok, pack_id("event_id"))).alias("valid_ids"),
     )
     d = deduped.agg(_n().alias("deduped"))
     j = attach_totals(t, d)
@@ -123,7 +124,7 @@ def check_row_counts(
 
 def check_unique(df: DataFrame, key: str, table_name: str) -> DataFrame:
     """Key values on two or more rows and the extra rows they add (null is a value)."""
-    per_key = df.groupBy(key).agg(_n().alias("n"))
+    per_key = df.groupBy(pack_id(key)).agg(_n().alias("n"))
     return per_key.agg(
         F.count_if(F.col("n") > 1).alias("repeated_keys"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("extra_rows"),

@@ -6,6 +6,7 @@ import pytest
 from helpers import spark_rows
 from test_refresh import made_up_events
 
+from clickweave.functions import text
 from clickweave.operators import cleaning, model, sessions
 from clickweave.plans import jobs, named_tables, stream_jobs
 from clickweave.plans import layers as layers_module
@@ -87,3 +88,31 @@ def test_cold_path_refresh_scans_events_once(spark, folder, scans):
 def test_named_tables_come_from_one_scan(spark, folder, scans, tmp_path):
     named_tables.write_layers(spark, folder, "timelines_test", str(tmp_path))
     assert len(scans) == 1
+
+
+def test_ids_survive_packing(spark):
+    # Made-up ids: two UUIDs, a digest, and texts that are none of these.
+    uuid = "0195577e-8a00-7abc-8def-0123456789ab"
+    ids = [uuid, uuid.replace("a", "b"), uuid.upper(), uuid + "\n", uuid.replace("-", ""), uuid[1:], "x" * 16, "é" * 8 + "x", "", "\0", None]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").withColumn("packed", text.pack_id("id"))
+    found = rows.select("id", "packed", text.unpack_id("packed").alias("back")).collect()
+    assert [r.back for r in found] == ids and len({r.packed for r in found}) == len(ids)
+    assert [len(r.packed) for r in found[:5]] == [16, 16, 54, 55, 17]
+
+
+def test_stored_layers_hold_only_what_facts_read(spark, folder):
+    layers = StoredColdPath(spark, folder, run_dir(spark, "narrow"))
+    assert not {"session_id", "event_timestamp", "ingested_at"} & set(layers.deduped.columns)
+    keys = layers.deduped.selectExpr("explode(json_object_keys(properties)) AS key").distinct().collect()
+    assert keys and {r.key for r in keys} <= {*model.ENGAGEMENT_FIELDS, *model.AD_FIELDS}
+    aware = jobs.sessionize_activity_aware(spark, folder).select("event_id", "computed_session_id_aware")
+    assert spark_rows(layers.aware.select(aware.columns)) == spark_rows(aware)
+    for made, expected in ((layers.fact_engagement, jobs.fact_content_engagement), (layers.fact_attribution, jobs.fact_ad_attribution)):
+        assert spark_rows(made) == spark_rows(expected(spark, folder), made.columns)
+
+
+def test_short_times_keep_the_order_of_copies(spark):
+    # Made-up spellings of one instant.
+    times = ["2026-03-05T10:00:00.500Z", "2026-03-05T10:00:00.500000+00:00", "2026-03-05T12:00:00.500+02:00", "2026-03-05T08:00:00.5-02:00", "2026-03-05T10:00:00.5Z"]
+    rows = spark.createDataFrame([(t,) for t in times], "event_timestamp string").selectExpr("*", "timestamp'2026-03-05 10:00:00.5' AS ts")
+    assert [r.event_timestamp for r in rows.orderBy(cleaning.short_time()).collect()] == sorted(times)
