@@ -191,12 +191,16 @@ def check_fact_rules(fs: DataFrame, fce: DataFrame, faa: DataFrame, aware: DataF
 
 
 def orphans(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str, name: str,
-            skip_null: bool = False) -> DataFrame:
-    """Child rows whose key names no parent row; a null key is an orphan unless skipped."""
-    rows = child.groupBy(F.col(child_key).alias("__k")).agg(_n().alias("__n"))
+            skip_null: bool = False, pack: bool = False) -> DataFrame:
+    """Child rows whose key names no parent row; a null key is an orphan unless skipped.
+
+    ``pack`` compares keys as bytes, which suits UUIDs and digests.
+    """
+    key = pack_id if pack else F.col
+    rows = child.groupBy(key(child_key).alias("__k")).agg(_n().alias("__n"))
     if skip_null:
         rows = rows.filter(F.col("__k").isNotNull())
-    keys = parent.select(F.col(parent_key).alias("__k"))
+    keys = parent.select(key(parent_key).alias("__k"))
     missing = rows.join(keys, rows["__k"] == keys["__k"], "left_anti")
     return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).alias("orphans")).select(F.lit(name).alias("check_name"), "orphans")
 
@@ -207,13 +211,13 @@ def check_orphans(fce, fs, faa, typed, content, users, dates, campaigns) -> Data
     parts = [
         orphans(fce, "content_id", content, "content_id", "engagement_content", skip_null=True),
         orphans(fce, "user_id", users, "user_id", "engagement_users"),
-        orphans(fce, "session_id", fs, "session_id", "engagement_sessions"),
+        orphans(fce, "session_id", fs, "session_id", "engagement_sessions", pack=True),
         orphans(fs, "user_id", users, "user_id", "sessions_users"),
         orphans(fs, "session_date", dates, "calendar_date", "sessions_date"),
         orphans(faa, "campaign_id", campaigns, "campaign_id", "attribution_campaign"),
         orphans(faa, "user_id", users, "user_id", "attribution_users"),
-        orphans(faa, "session_id", fs, "session_id", "attribution_sessions"),
-        orphans(clicks, "impression_event_id", imps, "event_id", "clicks_impressions"),
+        orphans(faa, "session_id", fs, "session_id", "attribution_sessions", pack=True),
+        orphans(clicks, "impression_event_id", imps, "event_id", "clicks_impressions", pack=True),
     ]
     return reduce(DataFrame.unionByName, parts)
 

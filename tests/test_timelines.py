@@ -4,6 +4,7 @@ import random
 
 import pytest
 from helpers import spark_rows
+from pyspark.sql import functions as F
 from test_refresh import made_up_events
 
 from clickweave.functions import text
@@ -116,3 +117,18 @@ def test_short_times_keep_the_order_of_copies(spark):
     times = ["2026-03-05T10:00:00.500Z", "2026-03-05T10:00:00.500000+00:00", "2026-03-05T12:00:00.500+02:00", "2026-03-05T08:00:00.5-02:00", "2026-03-05T10:00:00.5Z"]
     rows = spark.createDataFrame([(t,) for t in times], "event_timestamp string").selectExpr("*", "timestamp'2026-03-05 10:00:00.5' AS ts")
     assert [r.event_timestamp for r in rows.orderBy(cleaning.short_time()).collect()] == sorted(times)
+    assert {r.event_timestamp for r in rows.where(F.length(cleaning.short_time()) == 1).collect()} == {times[0]}
+
+
+def test_stored_events_of_one_kind_lie_together(spark, folder):
+    layers = StoredColdPath(spark, folder, run_dir(spark, "order"))
+    stored = layers.deduped.select(F.input_file_name().alias("file"), "event_type", "device_type").collect()
+    assert stored and stored == sorted(stored, key=lambda r: (stored.index(next(x for x in stored if x.file == r.file)), r.event_type, r.device_type))
+
+
+def test_reconciliation_stores_no_sessions_that_it_only_counts(spark, folder, monkeypatch):
+    stored, write = [], layers_module.write_table
+    monkeypatch.setattr(layers_module, "write_table", lambda df, path: stored.append(path.rsplit("/", 1)[1]) or write(df, path))
+    status = {r.check_name: r.status for r in jobs.cross_layer_reconciliation(spark, folder).collect()}
+    assert status["check_row_counts.fact_sessions"] == "PASS" and len(status) == 34
+    assert "fact_sessions" in stored and "aware_sessions" not in stored
