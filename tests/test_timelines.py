@@ -132,3 +132,10 @@ def test_reconciliation_stores_no_sessions_that_it_only_counts(spark, folder, mo
     status = {r.check_name: r.status for r in jobs.cross_layer_reconciliation(spark, folder).collect()}
     assert status["check_row_counts.fact_sessions"] == "PASS" and len(status) == 34
     assert "fact_sessions" in stored and "aware_sessions" not in stored
+
+
+def test_release_stores_each_layer_once_and_no_session_summary(spark, folder, monkeypatch):
+    stored, write = [], layers_module.write_table
+    monkeypatch.setattr(layers_module, "write_table", lambda df, path: stored.append(path.rsplit("/", 1)[1]) or write(df, path))
+    assert stream_jobs.release_metric_views(spark, folder).count() == 6
+    assert len(stored) == len(set(stored)) and "fact_sessions" in stored and "aware_sessions" not in stored
