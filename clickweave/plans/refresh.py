@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.timeparse import epoch_seconds
 from clickweave.operators import cleaning, model, sessions
-from clickweave.functions.text import is_blank
+from clickweave.functions.text import is_blank, pack_id, unpack_id
 from clickweave.runtime import use_utc
 from clickweave.schemas import ENVELOPE_FIELDS
 from clickweave.sources.scratch import Scratch
@@ -30,6 +30,11 @@ EVENT_COLUMNS = [*ENVELOPE_FIELDS, "ts", "ingested_at"]
 LONGEST_GAP = 3600
 USER_BUCKETS = 64
 PART = "part"
+#: Columns of UUIDs and digests, which are shuffled as bytes.
+PACKED_IDS = (
+    "event_id", "session_id", "computed_session_id", "computed_session_id_aware", "engagement_id", "attribution_id",
+    "impression_event_id", "click_event_id", "conversion_event_id", "key",
+)
 
 
 def day_number(ts: Column | str) -> Column:
@@ -64,7 +69,7 @@ TABLES = {
     "flat_sessions": Table(("user_id", "session_number"), lambda: day_number("session_start"), "flat_session_summary"),
     "aware_events": Table(
         ("event_id",), lambda: day_number("ts"), "sessionize_activity_aware",
-        ("session_id", "event_timestamp", "device_type", "app_version", "properties", "ingested_at"),
+        ("device_type", "app_version", "properties"),
     ),
     "aware_sessions": Table(("user_id", "session_number"), lambda: day_number("session_start"), "aware_session_summary", ("last_type",)),
     "viewing_streaks": Table(("user_id", "viewing_streak_number"), lambda: day_number("streak_start"), "viewing_streaks"),
@@ -125,32 +130,40 @@ class StoredTables:
         """Make a table with the columns of ``df`` and no rows, unless it is there."""
         df.limit(0).write.mode("ignore").parquet(f"{self.path(name)}/{PART}=0")
 
-    def _write(self, df: DataFrame, name: str) -> None:
-        """Replace the partitions that ``df`` has rows for; files of a large partition are split."""
-        rows = df.hint("rebalance", PART)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(self.path(name))
+    def _gathered(self, df: DataFrame) -> DataFrame:
+        """The rows of a partition brought together, so that it gets few files; those of a large one are split."""
+        ids = [c for c, kind in df.dtypes if c in PACKED_IDS and kind == "string"]
+        rows = df.withColumns({c: pack_id(c) for c in ids}).hint("rebalance", PART)
+        return rows.withColumns({c: unpack_id(c) for c in ids})
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        """Replace the partitions that ``rows`` has rows for."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+        writer.partitionBy(PART).parquet(self.path(name))
 
     def build(self, bronze: DataFrame) -> None:
         """Build all tables from all rows of ``bronze``, below a new ``root``."""
 
         def save(name: str, df: DataFrame) -> DataFrame:
             self.create(name, df)
-            self._write(df.withColumn(PART, TABLES[name].part()), name)
+            self._write(self._gathered(df.withColumn(PART, TABLES[name].part())), name)
             return self.read(name).drop(PART)
 
         valid, _ = cleaning.split_dead_letter(cleaning.validate_events(bronze))
         events = save("events", cleaning.dedup_events(valid).select(EVENT_COLUMNS))
-        save("flat_sessions", sessions.session_summary(sessions.sessionize_flat(events), "computed_session_id", "session_number"))
-        aware = save("aware_events", sessions.sessionize_aware(events))
+        timelines = self.keep(sessions.scan_timelines(model.fact_columns(events)), "timelines")
+        save("flat_sessions", sessions.session_summary(sessions.flat_rows(timelines), "computed_session_id", "session_number"))
+        save("viewing_streaks", sessions.streak_summary(timelines))
+        aware = save("aware_events", sessions.aware_rows(timelines))
         aware_sessions = sessions.session_summary(aware, "computed_session_id_aware", "session_number_aware", _last_type())
         save("dim_date", _dates(save("aware_sessions", aware_sessions)))
-        save("viewing_streaks", sessions.viewing_streaks(events))
         save("dim_users", model.dim_users(aware))
         save("fact_sessions", model.fact_sessions(aware))
         save("fact_content_engagement", model.fact_content_engagement(aware))
         typed = model.typed_ad_events(aware)
         save("ad_links", ad_links(typed))
         save("fact_ad_attribution", model.fact_ad_attribution(typed))
+        self.scratch.clear()
 
     # ------------------------------------------------------------ finding what changes
 
@@ -164,12 +177,19 @@ class StoredTables:
         valid, _ = cleaning.split_dead_letter(cleaning.validate_events(batch))
         valid = self.keep(valid.select(EVENT_COLUMNS), "batch")
         old = self.keep(self.with_keys("events", valid, "event_id").select(EVENT_COLUMNS), "old-copies")
-        return self._replaced(old, cleaning.dedup_events(old.unionByName(valid)))
-
-    def _replaced(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """Where two sets of events, one row per id, differ."""
-        sides = [df.select("event_id", F.struct(*EVENT_COLUMNS).alias(name)) for df, name in ((old, "old"), (new, "new"))]
-        return self.keep(sides[0].join(sides[1], "event_id", "full").where("NOT old <=> new"), "changed-events")
+        return self._replaced(old, old.unionByName(valid))
+
+    def _replaced(self, old: DataFrame, copies: DataFrame) -> DataFrame:
+        """Where the stored events ``old``, one row per id, differ from the preferred ones of ``copies``."""
+        # The order of the fields is that in which copies are preferred, as in cleaning.dedup_events.
+        fields = ("ts", "ingested_at", *cleaning.DEDUP_TIEBREAK)
+        rows = old.withColumn("side", F.lit("old")).unionByName(copies.withColumn("side", F.lit("new")))
+        rows = rows.select(pack_id("event_id").alias("event_id"), "side", F.struct(*fields).alias("row"))
+        first = rows.groupBy("event_id").agg(*[F.min(F.when(F.col("side") == side, F.col("row"))).alias(side) for side in ("old", "new")])
+        event_id = unpack_id("event_id")
+        whole = lambda side: F.when(F.col(side).isNotNull(), F.struct(*[event_id.alias(c) if c == "event_id" else F.col(side)[c].alias(c) for c in EVENT_COLUMNS]))
+        changed = first.where("NOT old <=> new").select(event_id.alias("event_id"), whole("old").alias("old"), whole("new").alias("new"))
+        return self.keep(changed, "changed-events")
 
     def _touched_users(self, changed: DataFrame) -> DataFrame:
         """Per touched user, where to start again (``restart``) and what comes before it.
@@ -212,21 +232,35 @@ class StoredTables:
         columns = [c for c in stored.columns if c != PART]
         sides = new.select(*columns, F.lit(1).alias("net")).unionByName(old.select(*columns, F.lit(-1).alias("net")))
         diff = sides.groupBy(*columns).agg(F.sum("net").alias("net")).where("net != 0").withColumn(PART, table.part())
-        diff = self.keep(diff, name)
-        parts = {r[PART]: r["added"] for r in diff.groupBy(PART).agg(F.max("net").alias("added")).collect()}  # one per day or bucket
-        if parts:
+        return self._put(name, self.keep(diff, name))
+
+    def _put(self, name: str, diff: DataFrame) -> DataFrame:
+        """Rewrite the partitions of a table that have differences, given as :meth:`splice` returns them."""
+        table = self.tables[name]
+        stored = self.read(name)
+        user = F.col("user_id") if "user_id" in stored.columns else F.lit(None).cast("string")
+        found = diff.groupBy(PART).agg(F.max("net").alias("added"), F.min(user).alias("first"), F.max(user).alias("last")).collect()  # one per day or bucket
+        if found:
             # Added rows count as well: they are there already if this batch failed after this table.
             gone = diff.select(*[F.col(k).alias(f"_{k}") for k in table.key])
             same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in table.key]
-            kept = stored.where(F.col(PART).isin(list(parts))).join(gone, same, "left_anti")
-            self._replace(name, kept, diff.where("net > 0").select(stored.columns), [p for p, added in parts.items() if added < 0])
+            kept = stored.where(F.col(PART).isin([r[PART] for r in found]))
+            users = [u for r in found for u in (r["first"], r["last"]) if u is not None]
+            if users:
+                # Rows of users before the first and after the last one with a difference stay without being looked up.
+                near = F.coalesce(user.between(min(users, key=str.encode), max(users, key=str.encode)), F.lit(True))
+                kept = kept.where(~near).unionByName(kept.where(near).join(gone, same, "left_anti"))
+            else:
+                kept = kept.join(gone, same, "left_anti")
+            self._replace(name, kept, diff.where("net > 0").select(stored.columns), [r[PART] for r in found if r["added"] < 0])
         return diff
 
     def _replace(self, name: str, kept: DataFrame, added: DataFrame | None, shrunk: list[int]) -> None:
         """Rewrite partitions with the rows ``kept`` of them and those ``added``; ``shrunk`` ones may be left without any."""
         # Only rows replace a partition, so one that lost its last row is emptied by itself.
         left = {r[0] for r in kept.where(F.col(PART).isin(shrunk)).select(PART).distinct().collect()} if shrunk else set()
-        self._write(kept if added is None else kept.unionByName(added), name)
+        # Rows that stay come from the files of few partitions per task, so they are written where they are read.
+        self._write(kept if added is None else kept.unionByName(self._gathered(added)), name)
         for part in set(shrunk) - left:
             kept.drop(PART).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{PART}={part}")
 
@@ -263,8 +297,9 @@ class StoredTables:
         for name, rows in before.items():
             added = removed = 0
             if name in diffs:
-                seen = [c for c in diffs[name].columns if c not in ("net", PART, *TABLES[name].hidden)]
-                net = diffs[name].groupBy(*seen).agg(F.sum("net").alias("net"))
+                net = diffs[name]
+                if TABLES[name].hidden:
+                    net = net.groupBy(*[c for c in net.columns if c not in ("net", PART, *TABLES[name].hidden)]).agg(F.sum("net").alias("net"))
                 added, removed = (x or 0 for x in net.agg(F.sum(F.greatest("net", F.lit(0))), F.sum(F.greatest(-F.col("net"), F.lit(0)))).first())
             report.append((TABLES[name].job, rows, rows + added - removed, added, removed))
         self.scratch.clear()
@@ -279,23 +314,25 @@ class StoredTables:
             return rows.where(F.col(start) >= F.col("restart")).drop("restart")
 
         old = self.keep(stale("aware_events", "ts").drop(PART), "old-timelines")
+        added = model.fact_columns(rows_of(changed, "new"))
         past = users.where("silent = 1").select(
-            *[{"user_id": F.col("user_id"), "event_id": F.lit(""), "event_type": F.col("last_type"), "ts": F.col("last_ts")}.get(c, F.lit(None)).alias(c) for c in EVENT_COLUMNS]
+            *[{"user_id": F.col("user_id"), "event_id": F.lit(""), "event_type": F.col("last_type"), "ts": F.col("last_ts")}.get(c, F.lit(None)).alias(c) for c in added.columns]
         )
-        events = old.select(EVENT_COLUMNS).join(changed.select("event_id"), "event_id", "left_anti")
-        events = self.keep(events.unionByName(rows_of(changed, "new")).unionByName(past), "timelines")
+        events = old.select(added.columns).join(changed.where("old IS NOT NULL").select("event_id"), "event_id", "left_anti")
+        timelines = self.keep(sessions.scan_timelines(events.unionByName(added).unionByName(past)), "timelines")
+        present = timelines.where("event_id != ''")
 
         def renumbered(rows: DataFrame, number: str, table: str) -> DataFrame:
             return rows.join(users.select("user_id", "restart", "first_change", F.col(table).alias("_before")), "user_id").withColumn(number, F.col(number) + F.col("_before"))
 
-        flat = renumbered(sessions.sessionize_flat(events).where("event_id != ''"), "session_number", "flat_sessions")
+        flat = renumbered(sessions.session_summary(sessions.flat_rows(present), "computed_session_id", "session_number"), "session_number", "flat_sessions")
         flat = flat.withColumn("computed_session_id", sessions.session_id("session_number"))
-        aware = renumbered(sessions.sessionize_aware(events).where("event_id != ''"), "session_number_aware", "aware_sessions")
+        aware = renumbered(sessions.aware_rows(present), "session_number_aware", "aware_sessions")
         aware = aware.withColumn("computed_session_id_aware", sessions.session_id("session_number_aware", "_aware_"))
         # Rows before the first change are as they were; the scan doesn't know what came before the first of them.
         same = old.join(users.select("user_id", "first_change"), "user_id").where("ts < first_change").select(old.columns)
         aware = self.keep(aware.where("ts >= first_change").select(old.columns).unionByName(same), "aware-events")
-        streaks = renumbered(sessions.viewing_streaks(events), "viewing_streak_number", "viewing_streaks").where("streak_start >= restart")
+        streaks = renumbered(sessions.streak_summary(timelines), "viewing_streak_number", "viewing_streaks").where("streak_start >= restart")
 
         # A user's first device and version come from the first event, which may lie before the restart.
         known = self.read("dim_users").join(users.withColumn("sessions", F.col("aware_sessions") + F.col("silent")).where("sessions > 0"), "user_id").select(
@@ -306,7 +343,7 @@ class StoredTables:
         old_links = ad_links(old_ads)
 
         diffs = {
-            "flat_sessions": self.splice("flat_sessions", stale("flat_sessions", "session_start"), sessions.session_summary(flat, "computed_session_id", "session_number")),
+            "flat_sessions": self.splice("flat_sessions", stale("flat_sessions", "session_start"), flat),
             "viewing_streaks": self.splice("viewing_streaks", stale("viewing_streaks", "streak_start"), streaks),
             "dim_users": self.splice("dim_users", self.read("dim_users").join(users, "user_id", "left_semi"), dim_users),
             "fact_sessions": self.splice("fact_sessions", stale("fact_sessions", "session_start"), model.fact_sessions(aware)),
@@ -318,7 +355,8 @@ class StoredTables:
         diffs["aware_sessions"] = self.splice("aware_sessions", stale("aware_sessions", "session_start"), summary)
         diffs["dim_date"] = self.splice("dim_date", self.read("dim_date"), _dates(self.read("aware_sessions")))
         diffs["aware_events"] = self.splice("aware_events", old, aware)
-        diffs["events"] = self.splice("events", rows_of(changed, "old"), rows_of(changed, "new"))
+        replaced = rows_of(changed, "new").withColumn("net", F.lit(1)).unionByName(rows_of(changed, "old").withColumn("net", F.lit(-1)))
+        diffs["events"] = self._put("events", replaced.withColumn(PART, TABLES["events"].part()))
         return diffs
 
     # ------------------------------------------------------------ erasing users

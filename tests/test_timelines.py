@@ -12,6 +12,7 @@ from clickweave.operators import cleaning, model, sessions
 from clickweave.plans import jobs, named_tables, stream_jobs
 from clickweave.plans import layers as layers_module
 from clickweave.plans.layers import StoredColdPath
+from clickweave.plans.refresh import StoredTables
 from clickweave.runtime import run_dir
 from clickweave.schemas import AD_EVENTS, BRONZE_SCHEMA
 
@@ -139,3 +140,10 @@ def test_release_stores_each_layer_once_and_no_session_summary(spark, folder, mo
     monkeypatch.setattr(layers_module, "write_table", lambda df, path: stored.append(path.rsplit("/", 1)[1]) or write(df, path))
     assert stream_jobs.release_metric_views(spark, folder).count() == 6
     assert len(stored) == len(set(stored)) and "fact_sessions" in stored and "aware_sessions" not in stored
+
+
+def test_incremental_tables_are_built_from_one_scan(spark, folder, scans):
+    tables = StoredTables(spark, run_dir(spark, "one-scan"))
+    tables.build(spark.read.parquet(f"{folder}/bronze_events.parquet"))
+    assert len(scans) == 1 and not {"session_id", "event_timestamp", "ingested_at"} & set(scans[0])
+    assert tables.read("flat_sessions").count() == jobs.flat_session_summary(spark, folder).count()
