@@ -382,21 +382,24 @@ class StoredTables:
         back. Only partitions that held such rows are written anew, and no older version stays.
         """
         bronze = self.read("bronze")
-        named = F.col("user_id").isin(user_ids)
-        theirs = bronze.where(named & ~is_blank("session_id")).select(F.col("session_id").alias("_session")).distinct()
-        marked = bronze.join(theirs, bronze["session_id"] == theirs["_session"], "left")
-        marked = marked.withColumn("_erased", F.coalesce(named, F.lit(False)) | (is_blank("user_id") & F.col("_session").isNotNull())).drop("_session")
-        parts = [r[0] for r in marked.where("_erased").select(PART).distinct().collect()]  # one per day
+        named = F.coalesce(F.col("user_id").isin(user_ids), F.lit(False))
+        nameless = is_blank("user_id") & ~named
+        theirs = self.keep(bronze.where(named & ~is_blank("session_id")).select("session_id").distinct(), "their-sessions")
+        lost = bronze.where(nameless).join(theirs, "session_id", "left_semi")
+        parts = [r[0] for r in bronze.where(named).select(PART).union(lost.select(PART)).distinct().collect()]  # one per day
         if not parts:
+            self.scratch.clear()
             return
-        rows = self.keep(marked.where(F.col(PART).isin(parts)), "marked")
-        valid = rows.where(F.col("validation_status") == cleaning.STATUS_PASS)
-        ids = self.keep(valid.where("_erased").select("event_id").distinct(), "erased-ids")
-        # All copies of an id lie in one partition, so the marked rows hold every copy that may come back.
-        rest = cleaning.dedup_events(valid.where("NOT _erased").join(ids, "event_id", "left_semi").select(EVENT_COLUMNS))
-        changed = self._replaced(self.with_keys("events", ids, "event_id").select(EVENT_COLUMNS), rest)
+        old = self.keep(self.read("events").where(named).select(EVENT_COLUMNS), "erased-events")
+        # Few ids have copies of several users. They are found by id alone, before whole rows are compared.
+        others = bronze.where(F.col(PART).isin(parts) & ~named & (F.col("validation_status") == cleaning.STATUS_PASS))
+        shared = others.select(pack_id("event_id").alias("id")).join(old.select(pack_id("event_id").alias("id")), "id", "left_semi")
+        shared = self.keep(shared.distinct().select(unpack_id("id").alias("event_id")), "shared-ids")
+        changed = self._replaced(old, others.join(shared, "event_id", "left_semi").select(EVENT_COLUMNS))
         if not changed.isEmpty():
             self._redo(changed)
         # Last, so that an erasure that fails before can be run again.
-        self._replace("bronze", rows.where("NOT _erased").drop("_erased"), None, parts)
+        rows = bronze.where(F.col(PART).isin(parts))
+        left = rows.where(nameless).join(theirs, "session_id", "left_anti").select(bronze.columns)
+        self._replace("bronze", rows.where(~named & ~nameless).unionByName(left), None, parts)
         self.scratch.clear()
